@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modsift.functions.lookup import HashedLookup
+
 # Regular expressions of the normalisation chain.
 TOKEN = r"(?U)\S+"
 WHITE_RUN = r"(?U)\s+"
@@ -162,8 +164,8 @@ def token_map(resolved: dict[str, str]) -> Column:
 def expand_tokens(c, resolved: dict[str, str]) -> Column:
     """Whole-token lookup through the resolved token dictionary."""
     tokens = F.regexp_extract_all(_col(c), F.lit(TOKEN), 0)
-    lookup = token_map(resolved)
-    mapped = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lookup, t), t))
+    lookup = HashedLookup(resolved)
+    mapped = F.transform(tokens, lambda t: F.coalesce(lookup.get(t), t))
     return squeeze_spaces(F.array_join(mapped, " "))
 
 
@@ -193,9 +195,9 @@ def segment_words(c, compounds: dict[str, str]) -> Column:
         return flat
     marked = F.regexp_replace(flat, pattern, _OPEN + "$1" + _CLOSE)
     pieces = F.split(marked, f"[{_OPEN}{_CLOSE}]")
-    lookup = token_map(compounds)
+    lookup = HashedLookup(compounds)
     swapped = F.transform(
-        pieces, lambda p, i: F.when(i % 2 == 1, F.coalesce(F.try_element_at(lookup, p), p)).otherwise(p)
+        pieces, lambda p, i: F.when(i % 2 == 1, F.coalesce(lookup.get(p), p)).otherwise(p)
     )
     return F.array_join(swapped, "")
 

@@ -152,3 +152,20 @@ def labelled_corpus_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_labelled_corpus(spark, base_dir):
     kept, _ = labelled_corpus_rows(corpus(spark, base_dir))
     return kept
+
+
+# Reference SQL (DuckDB) for the exact corpus profiles above.
+SPLIT_SIZES_SQL = """
+SELECT split, count(*) AS rows, count(label_id) AS labelled, count(free_text) AS with_text
+FROM labelled_corpus GROUP BY split
+"""
+
+HAS_SPACE_SQL = """
+SELECT sample_id, contains(free_text, ' ') AS flag FROM labelled_corpus
+"""
+
+READ_LABELLED_CORPUS_SQL = """
+SELECT sample_id, split, free_text, label_id, free_text IS NOT NULL AS usable
+FROM labelled_corpus
+WHERE label_id IS NOT NULL AND split IN ('train', 'dev', 'test')
+"""

@@ -51,3 +51,63 @@ def epoch_dev_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def test_report_at_best_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.test_report_at_best_epoch(_preds(spark, base_dir))
 
+
+
+# Reference SQL (DuckDB): predictions are the index of the first highest score.
+_PREDICTIONS_SQL = """
+WITH p AS (
+    SELECT l.split, e.epoch, l.label_id,
+           CASE WHEN list_max(e.scores) IS NOT NULL
+                THEN CAST(list_position(e.scores, list_max(e.scores)) - 1 AS INTEGER) END AS pred
+    FROM eval_scores e JOIN labelled_corpus l USING (sample_id)
+    WHERE l.label_id IS NOT NULL
+), q AS (SELECT * FROM p WHERE pred IS NOT NULL)
+"""
+
+ARGMAX_LABEL_SQL = """
+SELECT sample_id, epoch,
+       CASE WHEN list_max(scores) IS NOT NULL
+            THEN CAST(list_position(scores, list_max(scores)) - 1 AS INTEGER) END AS pred
+FROM eval_scores
+"""
+
+EPOCH_ACCURACY_SQL = _PREDICTIONS_SQL + """
+SELECT split, epoch, count(*) AS rows,
+       avg(CASE WHEN pred = label_id THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM q GROUP BY split, epoch
+"""
+
+_PER_CLASS_SQL = _PREDICTIONS_SQL + """
+, cls AS (SELECT split, epoch, label_id AS c FROM q UNION SELECT split, epoch, pred FROM q)
+, st AS (
+    SELECT cls.split, cls.epoch, cls.c,
+           count(*) FILTER (WHERE q.label_id = cls.c AND q.pred = cls.c) AS tp,
+           count(*) FILTER (WHERE q.pred = cls.c) AS npred,
+           count(*) FILTER (WHERE q.label_id = cls.c) AS ntrue
+    FROM cls JOIN q ON q.split = cls.split AND q.epoch = cls.epoch
+    GROUP BY ALL
+), pr AS (
+    SELECT *, CASE WHEN npred = 0 THEN 0.0 ELSE tp / npred END AS prec,
+              CASE WHEN ntrue = 0 THEN 0.0 ELSE tp / ntrue END AS rec
+    FROM st
+), f AS (
+    SELECT *, CASE WHEN prec + rec = 0 THEN 0.0 ELSE 2 * prec * rec / (prec + rec) END AS f1 FROM pr
+)
+"""
+
+EPOCH_MACRO_F1_SQL = _PER_CLASS_SQL + """
+SELECT split, epoch, avg(f1)::DOUBLE AS macro_f1 FROM f GROUP BY split, epoch
+"""
+
+CONFUSION_MATRIX_SQL = _PER_CLASS_SQL + """
+SELECT a.split, a.epoch, a.c AS label_id, b.c AS pred,
+       (SELECT count(*) FROM q WHERE q.split = a.split AND q.epoch = a.epoch
+                                 AND q.label_id = a.c AND q.pred = b.c) AS count
+FROM cls a JOIN cls b ON a.split = b.split AND a.epoch = b.epoch
+"""
+
+SELECT_BEST_EPOCH_SQL = _PER_CLASS_SQL + """
+SELECT epoch, macro_f1 FROM (
+    SELECT epoch, avg(f1)::DOUBLE AS macro_f1 FROM f WHERE split = 'dev' GROUP BY epoch
+) WHERE macro_f1 > 0 ORDER BY macro_f1 DESC, epoch ASC LIMIT 1
+"""

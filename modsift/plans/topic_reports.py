@@ -101,3 +101,66 @@ def relay_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def arrival_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.arrival_throughput(read_table(spark, base_dir, "arrival_log"))
+
+
+# Reference SQL (DuckDB) stating the exact result of some reports above, over
+# views named like the input tables. Records are distinct record keys whose
+# value is UTF-8 text holding a JSON object; the label must be a JSON integer.
+_RECORDS_SQL = """
+WITH raw AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+    FROM scored_messages
+), txt AS (
+    SELECT topic, "partition", "offset", try(decode(value)) AS t FROM raw
+), rec AS (
+    SELECT topic, "partition", "offset", t AS o FROM txt
+    WHERE t IS NOT NULL AND json_valid(t) AND json_type(t::JSON) = 'OBJECT'
+), dec AS (
+    SELECT topic, "partition", "offset",
+        CASE WHEN json_type(o::JSON, '$.author') = 'VARCHAR' THEN json_extract_string(o, '$.author') END AS author,
+        CASE WHEN json_type(o::JSON, '$.clean_comment') = 'VARCHAR' THEN json_extract_string(o, '$.clean_comment') END AS clean_comment,
+        CASE WHEN json_type(o::JSON, '$.label') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(json_extract(o, '$.label')::VARCHAR AS INTEGER) END AS label
+    FROM rec
+)
+"""
+
+SENTIMENT_COUNTS_SQL = _RECORDS_SQL + """
+SELECT CASE label WHEN 0 THEN 'CLEAN' WHEN 1 THEN 'OFFENSIVE' ELSE 'HATE' END AS sentiment,
+       count(*) AS count
+FROM dec WHERE label IN (0, 1, 2) GROUP BY label
+"""
+
+DASHBOARD_TOTALS_SQL = _RECORDS_SQL + """
+SELECT count(*) FILTER (WHERE label IN (0, 1, 2)) AS total,
+       count(*) FILTER (WHERE label = 0) AS clean,
+       count(*) FILTER (WHERE label = 1) AS offensive,
+       count(*) FILTER (WHERE label = 2) AS hate
+FROM dec
+"""
+
+TOP_OFFENDERS_SQL = _RECORDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, author ASC NULLS LAST) AS INTEGER) AS rank,
+       author AS "user", n AS most_hate_speech
+FROM (SELECT author, count(*) AS n FROM dec WHERE label IN (1, 2) GROUP BY author)
+QUALIFY rank <= 10
+"""
+
+FLAGGED_COMMENTS_SQL = _RECORDS_SQL + """
+SELECT "partition", "offset", author AS "user", clean_comment, label
+FROM dec WHERE label IN (1, 2)
+"""
+
+LABEL_SENTIMENT_SQL = _RECORDS_SQL + """
+SELECT "partition", "offset", label,
+       CASE label WHEN 0 THEN 'CLEAN' WHEN 1 THEN 'OFFENSIVE' WHEN 2 THEN 'HATE' END AS sentiment
+FROM dec
+"""
+
+# Arrivals per relay run and second; the two log files of a run count once.
+ARRIVAL_THROUGHPUT_SQL = """
+SELECT session_id, make_timestamp(CAST(floor(time) AS BIGINT) * 1000000) AS second,
+       count(*) AS arrivals
+FROM (SELECT DISTINCT session_id, row_index, time FROM arrival_log)
+GROUP BY ALL
+"""
