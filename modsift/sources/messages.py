@@ -129,7 +129,8 @@ def feed_rows(decoded: DataFrame) -> DataFrame:
 
 
 def encode_feed_value(feed: DataFrame) -> DataFrame:
-    """JSON message values with explicit nulls and a fixed time layout."""
+    """Adds ``value``: the feed row as a JSON message with explicit nulls and
+    the time written as ``yyyy-MM-ddTHH:mm:ss.000Z``."""
     ts_text = F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
     value = F.to_json(
         F.struct(
@@ -138,4 +139,4 @@ def encode_feed_value(feed: DataFrame) -> DataFrame:
         ),
         {"ignoreNullFields": "false"},
     )
-    return feed.select("topic", "partition", "offset", value.alias("value"))
+    return feed.withColumn("value", value)
