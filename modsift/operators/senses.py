@@ -220,7 +220,7 @@ class SenseModel:
 
 
 def fit_sense_model(train: DataFrame, reg: float = 0.01) -> SenseModel:
-    hasher = HashingTF(inputCol="sense_tokens", outputCol="features", numFeatures=1 << 16, binary=True)
+    hasher = HashingTF(inputCol="sense_tokens", outputCol="features", numFeatures=1 << 12, binary=True)
     indexer = StringIndexer(inputCol="origin", outputCol="origin_index",
                             stringOrderType="alphabetAsc").fit(train)
     shell = SenseModel(indexer, None, hasher)
