@@ -144,8 +144,10 @@ def arrival_throughput(arrivals: DataFrame) -> DataFrame:
 
 
 def format_feed_times(results: DataFrame) -> DataFrame:
-    return results.where(F.col("kind") == "feed").where(F.col("time_text").isNotNull()).select(
-        "partition", "offset", format_event_time(F.col("time_text")).alias("time_text")
+    """Display time of every record holding a string ``timestamp`` key,
+    whatever its number of keys."""
+    return results.where(F.col("any_time_text").isNotNull()).select(
+        "partition", "offset", format_event_time(F.col("any_time_text")).alias("time_text")
     )
 
 

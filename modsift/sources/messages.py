@@ -109,6 +109,7 @@ def classify_results(records: DataFrame) -> DataFrame:
             F.when(is_feed, json_int(v, "label")).alias("label"),
             F.when(is_count, json_string(v, "sentiment")).alias("sentiment"),
             F.when(is_count, json_int(v, "count", "bigint")).alias("count"),
+            json_string(v, "timestamp").alias("any_time_text"),
         )
     )
 
