@@ -169,3 +169,7 @@ SELECT sample_id, split, free_text, label_id, free_text IS NOT NULL AS usable
 FROM labelled_corpus
 WHERE label_id IS NOT NULL AND split IN ('train', 'dev', 'test')
 """
+
+HAS_NON_LETTER_SQL = """
+SELECT sample_id, regexp_matches(free_text, '\\PL') AS flag FROM labelled_corpus
+"""

@@ -111,3 +111,16 @@ SELECT epoch, macro_f1 FROM (
     SELECT epoch, avg(f1)::DOUBLE AS macro_f1 FROM f WHERE split = 'dev' GROUP BY epoch
 ) WHERE macro_f1 > 0 ORDER BY macro_f1 DESC, epoch ASC LIMIT 1
 """
+
+EPOCH_LOG_LOSS_SQL = """
+WITH j AS (
+    SELECT l.split, e.epoch, l.label_id, e.scores, list_max(e.scores)::DOUBLE AS m
+    FROM eval_scores e JOIN labelled_corpus l USING (sample_id)
+    WHERE l.label_id IS NOT NULL AND l.label_id >= 0 AND l.label_id < len(e.scores)
+      AND list_count(e.scores) = len(e.scores)
+)
+SELECT split, epoch, count(*) AS rows,
+       avg(ln(list_sum(list_transform(scores, lambda x: exp(x::DOUBLE - m)))) + m
+           - scores[label_id + 1]::DOUBLE) AS log_loss
+FROM j GROUP BY split, epoch
+"""

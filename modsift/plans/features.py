@@ -50,3 +50,14 @@ def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = read_table(spark, base_dir, "labelled_corpus")
     rows = corpus.where((F.col("split") == "train") & F.col("label_id").isNotNull())
     return X.assign_batches(rows, "sample_id", seed=1234, epochs=20, batch_size=128)
+
+
+# Reference SQL (DuckDB): sorted distinct training labels numbered from 0.
+ENCODE_LABELS_SQL = """
+WITH cls AS (
+    SELECT label_id, CAST(row_number() OVER (ORDER BY label_id) - 1 AS INTEGER) AS class_index
+    FROM (SELECT DISTINCT label_id FROM labelled_corpus WHERE split = 'train' AND label_id IS NOT NULL)
+)
+SELECT l.sample_id, l.split, l.label_id, c.class_index
+FROM labelled_corpus l LEFT JOIN cls c USING (label_id)
+"""

@@ -83,3 +83,29 @@ def normalize_comments_full(spark: SparkSession, base_dir: str) -> DataFrame:
     resolved = S.resolve_abbreviations(cleaned, "sample_id", "text",
                                        read_table(spark, base_dir, "ambiguous_terms"), model)
     return resolved.select("sample_id", T.segment_words(F.col("text"), rules.compounds).alias("text"))
+
+
+# Reference SQL (DuckDB) for the example merge, span mask and term index.
+MERGE_SENSE_EXAMPLES_SQL = """
+SELECT abb, start_index, end_index, cmt, origin, count(*) AS copies
+FROM sense_examples GROUP BY abb, start_index, end_index, cmt, origin
+"""
+
+SPAN_MASK_SQL = """
+SELECT abb, start_index, end_index, cmt, origin,
+       CASE WHEN greatest(start_index, 0) < least(end_index, 8000)
+            THEN list_transform(range(greatest(start_index, 0), least(end_index, 8000)), lambda p: p::INTEGER)
+            ELSE []::INTEGER[] END AS positions,
+       8000 AS width
+FROM (SELECT DISTINCT abb, start_index, end_index, cmt, origin FROM sense_examples)
+"""
+
+ONE_HOT_TERM_SQL = """
+WITH vocab AS (
+    SELECT abb, CAST(row_number() OVER (ORDER BY abb) - 1 AS INTEGER) AS term_index
+    FROM (SELECT DISTINCT abb FROM sense_examples)
+)
+SELECT a.abb, v.term_index, CAST((SELECT count(*) FROM vocab) AS INTEGER) AS width
+FROM (SELECT abb FROM sense_examples UNION SELECT abb FROM ambiguous_terms) a
+LEFT JOIN vocab v USING (abb)
+"""

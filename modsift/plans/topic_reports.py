@@ -164,3 +164,52 @@ SELECT session_id, make_timestamp(CAST(floor(time) AS BIGINT) * 1000000) AS seco
 FROM (SELECT DISTINCT session_id, row_index, time FROM arrival_log)
 GROUP BY ALL
 """
+
+SENTIMENT_SHARES_SQL = _RECORDS_SQL + """
+, c AS (
+    SELECT count(*) FILTER (WHERE label = 0) AS clean, count(*) FILTER (WHERE label = 1) AS offensive,
+           count(*) FILTER (WHERE label = 2) AS hate
+    FROM dec
+), t AS (SELECT *, clean + offensive + hate AS total FROM c)
+SELECT 'CLEAN' AS sentiment, clean AS count, CASE WHEN total > 0 THEN clean / total END AS share FROM t
+UNION ALL
+SELECT 'OFFENSIVE', offensive, CASE WHEN total > 0 THEN offensive / total END FROM t
+UNION ALL
+SELECT 'HATE', hate, CASE WHEN total > 0 THEN hate / total END FROM t
+"""
+
+# Result-topic records that are UTF-8 JSON objects.
+_RESULTS_SQL = """
+WITH raw AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+    FROM result_messages
+), rec AS (
+    SELECT topic, "partition", "offset", t AS o
+    FROM (SELECT *, try(decode(value)) AS t FROM raw)
+    WHERE t IS NOT NULL AND json_valid(t) AND json_type(t::JSON) = 'OBJECT'
+)
+"""
+
+FORMAT_EVENT_TIME_SQL = _RESULTS_SQL + """
+SELECT "partition", "offset", substring(json_extract_string(o, '$.timestamp'), 1, 19) AS time_text
+FROM rec WHERE json_type(o::JSON, '$.timestamp') = 'VARCHAR'
+"""
+
+DASHBOARD_TOTALS_FROM_RESULTS_SQL = _RESULTS_SQL + """
+, cnt AS (
+    SELECT "partition", "offset", json_extract_string(o, '$.sentiment') AS s,
+           TRY_CAST(json_extract(o, '$.count')::VARCHAR AS BIGINT) AS c
+    FROM rec
+    WHERE len(json_keys(o::JSON)) = 2 AND json_type(o::JSON, '$.sentiment') = 'VARCHAR'
+      AND json_type(o::JSON, '$.count') IN ('BIGINT', 'UBIGINT')
+), latest AS (
+    SELECT "partition",
+           coalesce(arg_max(c, "offset") FILTER (WHERE s = 'CLEAN' AND c IS NOT NULL), 0) AS clean,
+           coalesce(arg_max(c, "offset") FILTER (WHERE s = 'OFFENSIVE' AND c IS NOT NULL), 0) AS offensive,
+           coalesce(arg_max(c, "offset") FILTER (WHERE s = 'HATE' AND c IS NOT NULL), 0) AS hate
+    FROM cnt GROUP BY "partition"
+), parts AS (SELECT DISTINCT "partition" FROM raw)
+SELECT p."partition", coalesce(clean, 0) + coalesce(offensive, 0) + coalesce(hate, 0) AS total,
+       coalesce(clean, 0) AS clean, coalesce(offensive, 0) AS offensive, coalesce(hate, 0) AS hate
+FROM parts p LEFT JOIN latest l USING ("partition")
+"""

@@ -292,3 +292,22 @@ def relay_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "relay")
     start_relay(read_table_stream(spark, base_dir, "result_messages"), paths)
     return read_sink(spark, paths.sink("feed"), RELAY_SCHEMA)
+
+
+# --- publishing --------------------------------------------------------------
+
+def write_topic(records: DataFrame, servers: str, topic: str) -> None:
+    """Publish a table of ``value`` (and optional ``key``) rows to a Kafka
+    topic (needs the connector); the batch counterpart of a topic sink."""
+    cols = [c for c in ("key", "value") if c in records.columns]
+    (records.select(*[F.col(c).cast("binary") for c in cols]).write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def start_topic_sink(records: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Append a stream of ``value`` rows to a Kafka topic through a checkpoint
+    (at-least-once, as the Kafka sink guarantees)."""
+    cols = [c for c in ("key", "value") if c in records.columns]
+    return (records.select(*[F.col(c).cast("binary") for c in cols]).writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())

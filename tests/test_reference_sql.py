@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from modsift.plans import corpus_text, evaluation, topic_reports
+from modsift.plans import corpus_text, evaluation, features, senses, topic_reports
 
 TABLES = [
     "scored_messages", "result_messages", "labelled_corpus", "eval_scores", "arrival_log",
@@ -29,6 +29,16 @@ CASES = {
     "epoch_macro_f1": (evaluation.epoch_macro_f1, evaluation.EPOCH_MACRO_F1_SQL),
     "confusion_matrix": (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     "select_best_epoch": (evaluation.select_best_epoch, evaluation.SELECT_BEST_EPOCH_SQL),
+    "sentiment_shares": (topic_reports.sentiment_shares, topic_reports.SENTIMENT_SHARES_SQL),
+    "format_event_time": (topic_reports.format_event_time, topic_reports.FORMAT_EVENT_TIME_SQL),
+    "dashboard_totals_from_results": (topic_reports.dashboard_totals_from_results,
+                                      topic_reports.DASHBOARD_TOTALS_FROM_RESULTS_SQL),
+    "has_non_letter": (corpus_text.has_non_letter, corpus_text.HAS_NON_LETTER_SQL),
+    "epoch_log_loss": (evaluation.epoch_log_loss, evaluation.EPOCH_LOG_LOSS_SQL),
+    "encode_labels": (features.encode_labels, features.ENCODE_LABELS_SQL),
+    "merge_sense_examples": (senses.merge_sense_examples, senses.MERGE_SENSE_EXAMPLES_SQL),
+    "span_mask": (senses.span_mask, senses.SPAN_MASK_SQL),
+    "one_hot_term": (senses.one_hot_term, senses.ONE_HOT_TERM_SQL),
 }
 
 

@@ -75,3 +75,20 @@ def test_offender_stream_equals_batch_after_restart(spark, landing):
     assert rows(got_top) == rows(top)
     ranks = [r.rank for r in got.select("rank").collect()]
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def test_clean_comment_stream_equals_batch(spark, sf001):
+    from modsift.sources.rules import read_rules
+
+    rules = read_rules(spark, sf001)
+    pages = read_table(spark, sf001, "comment_pages")
+    topic_dir = tempfile.mkdtemp(prefix="pages-")
+    src = os.path.join(topic_dir, "comment_pages.parquet")
+    land(pages.where(F.col("page_id") % 2 == 0), src, "part1")
+    paths = S.StreamPaths(os.path.join(topic_dir, "out"), os.path.join(topic_dir, "cp"))
+    S.start_clean_comments(S.read_table_stream(spark, topic_dir, "comment_pages"), rules, paths)
+    land(pages.where(F.col("page_id") % 2 != 0), src, "part2")
+    S.start_clean_comments(S.read_table_stream(spark, topic_dir, "comment_pages"), rules, paths)
+    got = S.read_sink(spark, paths.sink("cleaned"), S.CLEAN_SCHEMA)
+    want = S.clean_page_comments(pages, rules)
+    assert rows(got) == rows(want.select(*got.columns))
