@@ -151,16 +151,6 @@ def strip_symbols(c) -> Column:
     return squeeze_spaces(F.regexp_replace(_col(c), SYMBOL, " "))
 
 
-def token_map(resolved: dict[str, str]) -> Column:
-    """A map literal from each token rule key to its resolved target."""
-    if not resolved:
-        return F.create_map().cast("map<string,string>")
-    args = []
-    for key in sorted(resolved):
-        args += [F.lit(key), F.lit(resolved[key])]
-    return F.create_map(*args)
-
-
 def expand_tokens(c, resolved: dict[str, str]) -> Column:
     """Whole-token lookup through the resolved token dictionary."""
     tokens = F.regexp_extract_all(_col(c), F.lit(TOKEN), 0)

@@ -123,7 +123,7 @@ def flag_rules(rules_df: DataFrame, rules: RuleSet) -> DataFrame:
     emoticon key inside a link prefix) and ``unmatchable`` (a phrase key with
     a digit or a sentence mark, which earlier steps remove).
     """
-    from modsift.functions.text import token_map
+    from modsift.functions.lookup import HashedLookup
 
     src = F.col("source_text")
     inside_link = (
@@ -140,7 +140,7 @@ def flag_rules(rules_df: DataFrame, rules: RuleSet) -> DataFrame:
     )
     resolved = F.when(
         F.col("dictionary") == "token",
-        F.coalesce(F.try_element_at(token_map(rules.token_resolved), src), src),
+        F.coalesce(HashedLookup(rules.token_resolved).get(src), src),
     )
     return (
         ordered_rules(rules_df)

@@ -169,3 +169,16 @@ def test_rule_warnings(spark):
     assert out[("phrase", 1)].warning == "unmatchable"
     assert out[("phrase", 2)].warning == "edge_space"
     assert out[("emoji_word", 1)].warning == "null_target"
+
+
+def test_hash_buckets_match_spark(spark):
+    from modsift.functions.lookup import HashedLookup, spark_xxhash64
+
+    keys = ["hay", "quá", "học_sinh", "", "😀x", "a b", "x" * 100, "ñ"]
+    df = spark.createDataFrame([(k,) for k in keys], "k STRING")
+    assert [r.h for r in df.select(F.xxhash64("k").alias("h")).collect()] == [spark_xxhash64(k) for k in keys]
+    lookup = HashedLookup({k: i for i, k in enumerate(keys)}, "int", bucket_size=2)
+    got = [r.v for r in df.select(lookup.get(F.col("k")).alias("v")).collect()]
+    assert got == list(range(len(keys)))
+    missing = spark.createDataFrame([("nope",), (None,)], "k STRING").select(lookup.get(F.col("k")).alias("v"))
+    assert [r.v for r in missing.collect()] == [None, None]
