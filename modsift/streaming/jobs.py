@@ -82,9 +82,19 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
     )
 
 
-def distinct_stream_records(stream: DataFrame) -> DataFrame:
-    """Stateful removal of replayed records: state holds only the record key."""
-    return stream.select(*M.RECORD_KEY, "timestamp", "value").dropDuplicates(M.RECORD_KEY)
+def distinct_stream_records(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Stateful removal of replayed records; state holds only the record key.
+
+    Without a ``horizon`` every key is kept, which is exact for any replay
+    but grows with the topic. With a horizon such as ``"7 days"`` the state
+    is bounded by a watermark on the broker time: copies replayed within the
+    horizon still collapse, and records arriving more than the horizon behind
+    the newest broker time are treated as late by Spark.
+    """
+    records = stream.select(*M.RECORD_KEY, "timestamp", "value")
+    if horizon is None:
+        return records.dropDuplicates(M.RECORD_KEY)
+    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(M.RECORD_KEY)
 
 
 def _run(writer, available_now: bool = True):
