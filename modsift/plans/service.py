@@ -147,3 +147,44 @@ def moderation_service(spark: SparkSession, base_dir: str) -> DataFrame:
     streams.start_sentiment_counts(streams.read_table_stream(spark, root, "scored_messages"), counts)
     streams.start_offender_board(streams.read_table_stream(spark, root, "scored_messages"), board)
     return streams.latest_snapshot(spark, counts.sink("counts"), streams.COUNTS_SCHEMA)
+
+
+SCORED_STREAM_SCHEMA = (
+    "page_id BIGINT, item_pos INT, comment_id STRING, value STRING, label INT"
+)
+
+
+def start_page_scoring(source: DataFrame, rules, lookup, model: MD.CommentClassifier,
+                       paths: streams.StreamPaths, available_now: bool = True):
+    """Score a stream of landed pages comment by comment and append scored
+    records (JSON values) to a sink. The dictionaries, vocabulary and model
+    are fitted once before the query starts; every step is row-wise, so the
+    stream needs no state and no shuffle."""
+    items = P.page_items(source)
+    snippet = P.SNIPPET
+    comments = items.select(
+        "page_id", "item_pos", F.col("item.id").alias("comment_id"),
+        F.col(f"{snippet}.authorDisplayName").alias("author"),
+        F.col(f"{snippet}.updatedAt").alias("datetime"),
+        F.col(f"{snippet}.textDisplay").alias("raw_comment"),
+    ).withColumn("clean_comment", clean_comment_text(F.coalesce("raw_comment", F.lit("")), rules))
+    scored = model.score(encode(comments, "clean_comment", lookup), text_col="id_text")
+    value = F.to_json(F.struct("author", "datetime", "raw_comment", "clean_comment",
+                               F.col("pred").alias("label")), {"ignoreNullFields": "false"})
+    out = scored.select("page_id", "item_pos", "comment_id", value.alias("value"), F.col("pred").alias("label"))
+    return streams._run(
+        out.writeStream.format("parquet").option("path", paths.sink("scored"))
+        .option("checkpointLocation", paths.check("scored")),
+        available_now,
+    )
+
+
+def stream_score_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed pages read as a stream and scored by the serving model; returns
+    the appended scored records."""
+    rules = read_rules(spark, base_dir)
+    lookup = X.vocabulary_lookup(read_table(spark, base_dir, "word_index"))
+    model = _serving_model(spark, base_dir, lookup, rules)
+    paths = streams.StreamPaths.fresh(spark, "scoring")
+    start_page_scoring(streams.read_table_stream(spark, base_dir, "comment_pages"), rules, lookup, model, paths)
+    return streams.read_sink(spark, paths.sink("scored"), SCORED_STREAM_SCHEMA)
