@@ -92,3 +92,33 @@ def test_clean_comment_stream_equals_batch(spark, sf001):
     got = S.read_sink(spark, paths.sink("cleaned"), S.CLEAN_SCHEMA)
     want = S.clean_page_comments(pages, rules)
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_page_scoring_stream_equals_batch(spark, sf001):
+    from modsift.operators import features as X
+    from modsift.plans import service
+    from modsift.sources.rules import read_rules
+
+    rules = read_rules(spark, sf001)
+    lookup = X.vocabulary_lookup(read_table(spark, sf001, "word_index"))
+    model = service._serving_model(spark, sf001, lookup, rules)
+    pages = read_table(spark, sf001, "comment_pages")
+    topic_dir = tempfile.mkdtemp(prefix="score-")
+    src = os.path.join(topic_dir, "comment_pages.parquet")
+    land(pages.where(F.col("page_id") % 2 == 0), src, "part1")
+    paths = S.StreamPaths(os.path.join(topic_dir, "out"), os.path.join(topic_dir, "cp"))
+    service.start_page_scoring(S.read_table_stream(spark, topic_dir, "comment_pages"), rules, lookup, model, paths)
+    land(pages.where(F.col("page_id") % 2 != 0), src, "part2")
+    service.start_page_scoring(S.read_table_stream(spark, topic_dir, "comment_pages"), rules, lookup, model, paths)
+    got = S.read_sink(spark, paths.sink("scored"), service.SCORED_STREAM_SCHEMA)
+    batch_paths = S.StreamPaths(os.path.join(topic_dir, "b-out"), os.path.join(topic_dir, "b-cp"))
+    service.start_page_scoring(S.read_table_stream(spark, topic_dir, "comment_pages"), rules, lookup, model, batch_paths)
+    want = S.read_sink(spark, batch_paths.sink("scored"), service.SCORED_STREAM_SCHEMA)
+    assert got.count() == item_count(pages)
+    assert rows(got) == rows(want)
+
+
+def item_count(pages):
+    from modsift.sources import pages as P
+
+    return P.page_items(pages).count()
