@@ -213,3 +213,51 @@ SELECT p."partition", coalesce(clean, 0) + coalesce(offensive, 0) + coalesce(hat
        coalesce(clean, 0) AS clean, coalesce(offensive, 0) AS offensive, coalesce(hate, 0) AS hate
 FROM parts p LEFT JOIN latest l USING ("partition")
 """
+
+# Every distinct result-topic record with its routing kind and fields.
+_ROUTED_SQL = """
+WITH raw AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+    FROM result_messages
+), obj AS (
+    SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t::JSON) = 'OBJECT' THEN t END AS o
+    FROM (SELECT *, try(decode(value)) AS t FROM raw)
+), kinds AS (
+    SELECT *, CASE WHEN o IS NULL THEN 'unknown'
+                   WHEN len(json_keys(o::JSON)) > 3 THEN 'feed'
+                   WHEN len(json_keys(o::JSON)) = 2 THEN 'count'
+                   ELSE 'unknown' END AS kind
+    FROM obj
+), routed AS (
+    SELECT "partition", "offset", "timestamp", kind,
+        CASE WHEN kind = 'feed' AND json_type(o::JSON, '$.user') = 'VARCHAR' THEN json_extract_string(o, '$.user') END AS "user",
+        CASE WHEN kind = 'feed' AND json_type(o::JSON, '$.timestamp') = 'VARCHAR' THEN json_extract_string(o, '$.timestamp') END AS time_text,
+        CASE WHEN kind = 'feed' AND json_type(o::JSON, '$.raw_comment') = 'VARCHAR' THEN json_extract_string(o, '$.raw_comment') END AS raw_comment,
+        CASE WHEN kind = 'feed' AND json_type(o::JSON, '$.clean_comment') = 'VARCHAR' THEN json_extract_string(o, '$.clean_comment') END AS clean_comment,
+        CASE WHEN kind = 'feed' AND json_type(o::JSON, '$.label') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(json_extract(o, '$.label')::VARCHAR AS INTEGER) END AS label,
+        CASE WHEN kind = 'count' AND json_type(o::JSON, '$.sentiment') = 'VARCHAR' THEN json_extract_string(o, '$.sentiment') END AS sentiment,
+        CASE WHEN kind = 'count' AND json_type(o::JSON, '$.count') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(json_extract(o, '$.count')::VARCHAR AS BIGINT) END AS count
+    FROM kinds
+)
+"""
+
+SPLIT_RESULT_MESSAGES_SQL = _ROUTED_SQL + """
+SELECT "partition", "offset", kind, "user", time_text, raw_comment, clean_comment, label, sentiment, count
+FROM routed
+"""
+
+RECENT_FEED_SQL = _ROUTED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, "partition" ASC, "offset" DESC) AS INTEGER) AS rank,
+       "partition", "offset", "user", time_text, raw_comment,
+       CASE label WHEN 0 THEN 'CLEAN' WHEN 1 THEN 'OFFENSIVE' WHEN 2 THEN 'HATE' END AS sentiment
+FROM routed WHERE kind = 'feed'
+QUALIFY rank <= 50
+"""
+
+RELAY_FEED_RECORDS_SQL = _ROUTED_SQL + """
+SELECT "partition", "offset", "user", substring(time_text, 1, 19) AS time_text, raw_comment, clean_comment,
+       label, "timestamp" AS arrival
+FROM routed WHERE kind = 'feed'
+"""

@@ -39,6 +39,9 @@ CASES = {
     "merge_sense_examples": (senses.merge_sense_examples, senses.MERGE_SENSE_EXAMPLES_SQL),
     "span_mask": (senses.span_mask, senses.SPAN_MASK_SQL),
     "one_hot_term": (senses.one_hot_term, senses.ONE_HOT_TERM_SQL),
+    "split_result_messages": (topic_reports.split_result_messages, topic_reports.SPLIT_RESULT_MESSAGES_SQL),
+    "recent_feed": (topic_reports.recent_feed, topic_reports.RECENT_FEED_SQL),
+    "relay_feed_records": (topic_reports.relay_feed_records, topic_reports.RELAY_FEED_RECORDS_SQL),
 }
 
 
