@@ -34,10 +34,8 @@ def _scored_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def words_to_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    lookup = X.vocabulary_lookup(read_table(spark, base_dir, "word_index"))
-    return _scored_texts(spark, base_dir).select(
-        "partition", "offset", X.words_to_ids(F.col("clean_comment"), lookup).alias("ids")
-    )
+    return X.ids_for_records(_scored_texts(spark, base_dir), ["partition", "offset"], "clean_comment",
+                             read_table(spark, base_dir, "word_index"))
 
 
 def pad_word_ids(spark: SparkSession, base_dir: str) -> DataFrame:

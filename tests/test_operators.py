@@ -182,3 +182,14 @@ def test_hash_buckets_match_spark(spark):
     assert got == list(range(len(keys)))
     missing = spark.createDataFrame([("nope",), (None,)], "k STRING").select(lookup.get(F.col("k")).alias("v"))
     assert [r.v for r in missing.collect()] == [None, None]
+
+
+def test_id_paths_agree(spark):
+    vocab = spark.createDataFrame([("hay", 1), ("quá", 2), ("ơi", 3)], "word STRING, word_id INT")
+    texts = spark.createDataFrame([(1, "Hay quá, hay!"), (2, ""), (3, "không biết"), (4, "ơi\tơi quá")],
+                                  "k INT, t STRING")
+    in_row = X.ids_for_records(texts, ["k"], "t", vocab)
+    joined = X.ids_for_records(texts, ["k"], "t", vocab, max_literal=1)
+    want = [(1, [1, 2, 1]), (2, []), (3, []), (4, [3, 3, 2])]
+    assert sorted(map(tuple, in_row.collect())) == want
+    assert sorted(map(tuple, joined.collect())) == want
