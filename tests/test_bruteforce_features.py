@@ -90,3 +90,26 @@ def test_words_to_ids(spark, base):
             for r in records if r.clean_comment is not None}
     got = {(r.partition, r.offset): r.ids for r in PF.words_to_ids(spark, base).collect()}
     assert got == want
+
+
+def test_sense_features(spark, base):
+    examples = read_table(spark, base, "sense_examples").collect()
+    merged = {(r.abb, r.start_index, r.end_index, r.cmt, r.origin) for r in examples}
+    abbs = sorted({r.abb for r in examples})
+    width = len(abbs)
+    tfidf = {}
+    for r in PS.sense_tfidf(spark, base).collect():
+        tfidf.setdefault(r.cmt, []).append((r.term_index, r.weight))
+    vocab_size = 1 + max(i for entries in tfidf.values() for i, _ in entries)
+    got = {(r.abb, r.start_index, r.end_index, r.cmt, r.origin): (r.size, r.indices, r.values)
+           for r in PS.sense_features(spark, base).collect()}
+    assert got.keys() == merged
+    for key, (size, indices, values) in got.items():
+        abb, start, end, cmt, _ = key
+        positions = [p for p in range(max(start, 0), min(end, 8000))]
+        entries = sorted(tfidf.get(cmt, []))
+        want_idx = [abbs.index(abb)] + [width + p for p in positions] + [width + 8000 + i for i, _ in entries]
+        want_val = [1.0] + [1.0] * len(positions) + [w for _, w in entries]
+        assert size == width + 8000 + vocab_size
+        assert indices == want_idx and indices == sorted(indices)
+        assert values == pytest.approx(want_val)
