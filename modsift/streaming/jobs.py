@@ -321,3 +321,32 @@ def start_topic_sink(records: DataFrame, servers: str, topic: str, checkpoint: s
     return (records.select(*[F.col(c).cast("binary") for c in cols]).writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("checkpointLocation", checkpoint).start())
+
+
+# --- offender board in update mode -------------------------------------------
+
+UPDATES_SCHEMA = "user STRING, most_hate_speech BIGINT"
+
+
+def start_offender_updates(source: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """The offender counts in update mode: each micro-batch writes only the
+    users whose count changed, under its batch id. Output per batch grows with
+    the batch, not with all users ever seen; ranks are computed on read."""
+    decoded = M.decode_scored(distinct_stream_records(source))
+    counts = R.offender_counts(decoded)
+    return _run(
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_snapshot_writer(paths.sink("offender_updates")))
+        .option("checkpointLocation", paths.check("offender_updates")),
+        available_now,
+    )
+
+
+def offender_board_from_updates(spark: SparkSession, path: str) -> DataFrame:
+    """The latest count of every user across update batches, ranked like the
+    complete board (distributed numbering, no single-task window)."""
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], BOARD_SCHEMA)
+    updates = spark.read.schema(UPDATES_SCHEMA + ", batch BIGINT").parquet(path)
+    latest = updates.groupBy("user").agg(F.max_by("most_hate_speech", "batch").alias("most_hate_speech"))
+    return _rank_board(latest)

@@ -46,7 +46,7 @@ def run_twice(spark, landing, start):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_feed_stream_equals_batch_after_restart(spark, landing):
@@ -122,3 +122,11 @@ def item_count(pages):
     from modsift.sources import pages as P
 
     return P.page_items(pages).count()
+
+
+def test_offender_updates_equal_complete_board(spark, landing):
+    raw, paths = run_twice(spark, landing, S.start_offender_updates)
+    got = S.offender_board_from_updates(spark, paths.sink("offender_updates"))
+    _, complete_paths = run_twice(spark, landing, S.start_offender_board)
+    want = S.latest_snapshot(spark, complete_paths.sink("offenders"), S.BOARD_SCHEMA)
+    assert rows(got.select("user", "most_hate_speech", "rank")) == rows(want.select("user", "most_hate_speech", "rank"))
