@@ -69,8 +69,13 @@ def decode_scored(records: DataFrame) -> DataFrame:
 
 
 def scored_records(raw: DataFrame) -> DataFrame:
-    """Distinct, decoded scored records (malformed ones flagged)."""
-    return decode_scored(distinct_records(raw.select(*RECORD_KEY, "timestamp", "value")))
+    """Distinct, decoded scored records (malformed ones flagged).
+
+    Copies of a record are identical, so values are decoded first and the
+    copies removed afterwards: a report then shuffles only the decoded fields
+    it uses (for counts, one integer label per record, held in a hash
+    aggregate) instead of every raw JSON value."""
+    return distinct_records(decode_scored(raw.select(*RECORD_KEY, "timestamp", "value")))
 
 
 def well_formed(decoded: DataFrame) -> DataFrame:
@@ -115,7 +120,8 @@ def classify_results(records: DataFrame) -> DataFrame:
 
 
 def result_records(raw: DataFrame) -> DataFrame:
-    return classify_results(distinct_records(raw.select(*RECORD_KEY, "timestamp", "value")))
+    """Distinct, routed result-topic records (decoded before copies are removed)."""
+    return distinct_records(classify_results(raw.select(*RECORD_KEY, "timestamp", "value")))
 
 
 def feed_rows(decoded: DataFrame) -> DataFrame:
