@@ -24,7 +24,8 @@ def results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_scored_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scored(spark, base_dir).select(
+    records = M.scored_records(read_table(spark, base_dir, "scored_messages"), decode_first=False)
+    return records.select(
         "partition", "offset", "author", "datetime", "raw_comment", "clean_comment",
         "label", "malformed",
     )

@@ -68,14 +68,19 @@ def decode_scored(records: DataFrame) -> DataFrame:
     )
 
 
-def scored_records(raw: DataFrame) -> DataFrame:
+def scored_records(raw: DataFrame, decode_first: bool = True) -> DataFrame:
     """Distinct, decoded scored records (malformed ones flagged).
 
-    Copies of a record are identical, so values are decoded first and the
-    copies removed afterwards: a report then shuffles only the decoded fields
-    it uses (for counts, one integer label per record, held in a hash
-    aggregate) instead of every raw JSON value."""
-    return distinct_records(decode_scored(raw.select(*RECORD_KEY, "timestamp", "value")))
+    Copies of a record are identical, so by default values are decoded first
+    and the copies removed afterwards: a report then shuffles only the decoded
+    fields it uses (for counts, one integer label per record, held in a hash
+    aggregate) instead of every raw JSON value. A job that keeps every field
+    passes ``decode_first=False`` and shuffles the single raw value instead.
+    """
+    records = raw.select(*RECORD_KEY, "timestamp", "value")
+    if decode_first:
+        return distinct_records(decode_scored(records))
+    return decode_scored(distinct_records(records))
 
 
 def well_formed(decoded: DataFrame) -> DataFrame:
