@@ -78,7 +78,8 @@ def encode_scored_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_result_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return results(spark, base_dir).select(
+    records = M.result_records(read_table(spark, base_dir, "result_messages"), decode_first=False)
+    return records.select(
         "partition", "offset", "kind", "user", "time_text", "raw_comment", "clean_comment",
         "label", "sentiment", "count",
     )

@@ -124,9 +124,13 @@ def classify_results(records: DataFrame) -> DataFrame:
     )
 
 
-def result_records(raw: DataFrame) -> DataFrame:
-    """Distinct, routed result-topic records (decoded before copies are removed)."""
-    return distinct_records(classify_results(raw.select(*RECORD_KEY, "timestamp", "value")))
+def result_records(raw: DataFrame, decode_first: bool = True) -> DataFrame:
+    """Distinct, routed result-topic records; see :func:`scored_records` for
+    the choice of decoding before or after copies are removed."""
+    records = raw.select(*RECORD_KEY, "timestamp", "value")
+    if decode_first:
+        return distinct_records(classify_results(records))
+    return classify_results(distinct_records(records))
 
 
 def feed_rows(decoded: DataFrame) -> DataFrame:
