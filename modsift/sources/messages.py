@@ -147,7 +147,10 @@ def feed_rows(decoded: DataFrame) -> DataFrame:
 def encode_feed_value(feed: DataFrame) -> DataFrame:
     """Adds ``value``: the feed row as a JSON message with explicit nulls and
     the time written as ``yyyy-MM-ddTHH:mm:ss.000Z``."""
-    ts_text = F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    # date_format renders in the session time zone; shifting the instant by
+    # that zone's offset makes the text the UTC wall clock the 'Z' promises.
+    utc_wall = F.to_utc_timestamp(F.col("timestamp"), F.current_timezone())
+    ts_text = F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
     value = F.to_json(
         F.struct(
             F.col("user"), ts_text.alias("timestamp"), F.col("raw_comment"),

@@ -193,3 +193,19 @@ def test_id_paths_agree(spark):
     want = [(1, [1, 2, 1]), (2, []), (3, []), (4, [3, 3, 2])]
     assert sorted(map(tuple, in_row.collect())) == want
     assert sorted(map(tuple, joined.collect())) == want
+
+
+def test_feed_time_text_is_utc_in_any_session_zone(spark):
+    rows = [("t", 0, 0, "u", "2022-03-01T10:20:30+07:00", "r", "c", 1)]
+    decoded = spark.createDataFrame(
+        rows, "topic STRING, `partition` INT, `offset` BIGINT, author STRING, datetime STRING, "
+              "raw_comment STRING, clean_comment STRING, label INT",
+    ).withColumn("malformed", F.lit(False))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Ho_Chi_Minh", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            value = M.encode_feed_value(M.feed_rows(decoded)).first().value
+            assert '"timestamp":"2022-03-01T03:20:30.000Z"' in value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
