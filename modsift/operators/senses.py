@@ -81,6 +81,11 @@ def context_terms(c: Column) -> Column:
 def sense_tfidf(merged: DataFrame, k: int = TFIDF_TERMS) -> DataFrame:
     """TF-IDF of each distinct context over the k most frequent terms, with
     idf = ln((1 + n) / (1 + df)) + 1 and unit-length rows."""
+    return tfidf_with_vocabulary(merged, k)[0]
+
+
+def tfidf_with_vocabulary(merged: DataFrame, k: int = TFIDF_TERMS) -> tuple[DataFrame, DataFrame]:
+    """The TF-IDF weights and the vocabulary (term, term_index, idf) they use."""
     n = merged.count()
     per_doc = (
         merged.select(*EXAMPLE_KEY, F.explode(context_terms(F.col("cmt"))).alias("term"))
@@ -101,16 +106,17 @@ def sense_tfidf(merged: DataFrame, k: int = TFIDF_TERMS) -> DataFrame:
     )
     weighted = tf.join(F.broadcast(vocab), "term").withColumn("raw", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("cmt")))
-    return weighted.select("cmt", "term", "term_index", (F.col("raw") / norm).alias("weight"))
+    weights = weighted.select("cmt", "term", "term_index", (F.col("raw") / norm).alias("weight"))
+    return weights, vocab
 
 
 def sense_features(merged: DataFrame, examples: DataFrame, terms: DataFrame) -> DataFrame:
     """Sparse vector parts: one-hot term, span positions, then TF-IDF."""
+    merged = merged.persist()
     vocab = term_vocabulary(examples)
     w = vocab.count()
-    tfidf = sense_tfidf(merged)
-    v = tfidf.select("term_index").distinct().count()
-    v = max(v, tfidf.agg(F.max("term_index")).first()[0] + 1) if v else 0
+    tfidf, terms_vocab = tfidf_with_vocabulary(merged)
+    v = terms_vocab.count()
     per_cmt = tfidf.groupBy("cmt").agg(
         F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("entries")
     )
