@@ -106,13 +106,27 @@ def _run(writer, available_now: bool = True):
     return query
 
 
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the finished ``batch=<id>`` folders under a snapshot sink."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith("batch=") and fs.exists(done):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest complete snapshot written by a snapshot sink."""
-    if not _is_dir(spark, path):
+    """The newest complete snapshot written by a snapshot sink; only that
+    batch's folder is read, however many micro-batches ran before it."""
+    ids = _batch_ids(spark, path) if _is_dir(spark, path) else []
+    if not ids:
         return spark.createDataFrame([], schema)
-    snapshots = spark.read.schema(schema + ", batch BIGINT").parquet(path)
-    newest = snapshots.agg(F.max("batch").alias("batch"))
-    return snapshots.join(F.broadcast(newest), "batch").drop("batch")
+    return spark.read.schema(schema).parquet(f"{path}/batch={max(ids)}")
 
 
 def _snapshot_writer(path: str, transform=None):
