@@ -51,3 +51,21 @@ def test_sense_model_beats_the_bars(spark, base):
     baseline = sum(majority.get(r.abb) == r.origin for r in preds) / len(preds)
     assert accuracy >= 0.75
     assert accuracy > baseline
+
+
+def test_neural_path_shapes(spark, base):
+    import math
+
+    from modsift.plans import neural as PN
+
+    encoded = PN.subword_encoding(spark, base).collect()
+    assert all(len(r.input_ids) == 20 and len(r.attention_mask) == 20 for r in encoded)
+    for r in encoded:
+        n = sum(r.attention_mask)
+        assert r.input_ids[0] == 0 and r.input_ids[n - 1] == 2 and all(i == 1 for i in r.input_ids[n:])
+    logits = PN.cnn_logits(spark, base).collect()
+    corpus = read_table(spark, base, "labelled_corpus")
+    held_out = corpus.where("split IN ('dev', 'test') AND label_id IS NOT NULL").count()
+    assert len(logits) == held_out
+    assert all(len(r.scores) == 3 and all(math.isfinite(x) for x in r.scores) for r in logits)
+    assert all(r.scores.index(max(r.scores)) == r.pred for r in logits)
