@@ -173,3 +173,39 @@ WHERE label_id IS NOT NULL AND split IN ('train', 'dev', 'test')
 HAS_NON_LETTER_SQL = """
 SELECT sample_id, regexp_matches(free_text, '\\PL') AS flag FROM labelled_corpus
 """
+
+# Unicode white space for the SQL below (its engine's \s covers ASCII only).
+_WS = r"\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+SQUEEZE_SPACES_SQL = f"""
+SELECT sample_id,
+       regexp_replace(regexp_replace(free_text, ' {{2,}}', ' ', 'g'), '^[{_WS}]+|[{_WS}]+$', '', 'g') AS text
+FROM labelled_corpus
+"""
+
+DROP_DIGIT_TOKENS_SQL = f"""
+SELECT sample_id,
+       CASE WHEN free_text IS NOT NULL THEN array_to_string(
+           list_filter(regexp_extract_all(free_text, '[^{_WS}]+'), lambda t: NOT regexp_matches(t, '\\p{{Nd}}')),
+           ' ') END AS text
+FROM labelled_corpus
+"""
+
+NORMALIZE_LAUGHTER_SQL = f"""
+SELECT sample_id,
+       CASE WHEN free_text IS NOT NULL THEN array_to_string(
+           list_transform(regexp_extract_all(free_text, '[^{_WS}]+'),
+                          lambda t: CASE WHEN regexp_matches(t, 'kk|kaka|kiki|haha|hihi') THEN 'ha ha' ELSE t END),
+           ' ') END AS text
+FROM labelled_corpus
+"""
+
+TOKEN_LENGTH_HISTOGRAM_SQL = f"""
+SELECT length, rows, CAST(row_number() OVER (ORDER BY rows DESC, length ASC) AS INTEGER) AS rank
+FROM (
+    SELECT CAST(len(regexp_extract_all(free_text, '[^{_WS}]+')) AS INTEGER) AS length, count(*) AS rows
+    FROM labelled_corpus WHERE split = 'train' AND free_text IS NOT NULL
+    GROUP BY 1
+)
+QUALIFY rank <= 100
+"""

@@ -42,6 +42,10 @@ CASES = {
     "split_result_messages": (topic_reports.split_result_messages, topic_reports.SPLIT_RESULT_MESSAGES_SQL),
     "recent_feed": (topic_reports.recent_feed, topic_reports.RECENT_FEED_SQL),
     "relay_feed_records": (topic_reports.relay_feed_records, topic_reports.RELAY_FEED_RECORDS_SQL),
+    "squeeze_spaces": (corpus_text.squeeze_spaces, corpus_text.SQUEEZE_SPACES_SQL),
+    "drop_digit_tokens": (corpus_text.drop_digit_tokens, corpus_text.DROP_DIGIT_TOKENS_SQL),
+    "normalize_laughter": (corpus_text.normalize_laughter, corpus_text.NORMALIZE_LAUGHTER_SQL),
+    "token_length_histogram": (corpus_text.token_length_histogram, corpus_text.TOKEN_LENGTH_HISTOGRAM_SQL),
 }
 
 
