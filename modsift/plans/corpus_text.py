@@ -209,3 +209,28 @@ FROM (
 )
 QUALIFY rank <= 100
 """
+
+
+
+def _squeezed(expr: str) -> str:
+    """SQL for the squeeze rule applied to an expression."""
+    edges = "^[" + _WS + "]+|[" + _WS + "]+$"
+    return "regexp_replace(regexp_replace(" + expr + ", ' {2,}', ' ', 'g'), '" + edges + "', '', 'g')"
+
+
+def _blanked(pattern: str) -> str:
+    """SQL that blanks every match of a pattern, then squeezes."""
+    blank = "regexp_replace(free_text, '" + pattern.replace("'", "''") + "', ' ', 'g')"
+    return "SELECT sample_id, " + _squeezed(blank) + " AS text FROM labelled_corpus"
+
+
+STRIP_SENTENCE_MARKS_SQL = (
+    "SELECT sample_id, " + _squeezed("translate(free_text, '.,?!', '    ')") + " AS text FROM labelled_corpus"
+)
+STRIP_URLS_SQL = _blanked("https?://[^" + _WS + "]+|www\\.[^" + _WS + "]+")
+STRIP_TAGS_SQL = _blanked("(?:@|#|://)[^" + _WS + "]+")
+STRIP_SYMBOLS_SQL = _blanked("\\p{Nd}+|[!\"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~“”´]")
+STRIP_EMOJI_SQL = _blanked(
+    "[\\x{1F000}-\\x{1FAFF}\\x{2600}-\\x{27BF}\\x{2300}-\\x{23FF}\\x{2B00}-\\x{2BFF}\\x{3030}\\x{303D}"
+    "\\x{3297}\\x{3299}\\x{FE0E}-\\x{FE0F}\\x{200D}\\x{20E3}\\x{E0020}-\\x{E007F}]"
+)

@@ -46,6 +46,11 @@ CASES = {
     "drop_digit_tokens": (corpus_text.drop_digit_tokens, corpus_text.DROP_DIGIT_TOKENS_SQL),
     "normalize_laughter": (corpus_text.normalize_laughter, corpus_text.NORMALIZE_LAUGHTER_SQL),
     "token_length_histogram": (corpus_text.token_length_histogram, corpus_text.TOKEN_LENGTH_HISTOGRAM_SQL),
+    "strip_sentence_marks": (corpus_text.strip_sentence_marks, corpus_text.STRIP_SENTENCE_MARKS_SQL),
+    "strip_urls": (corpus_text.strip_urls, corpus_text.STRIP_URLS_SQL),
+    "strip_tags": (corpus_text.strip_tags, corpus_text.STRIP_TAGS_SQL),
+    "strip_symbols": (corpus_text.strip_symbols, corpus_text.STRIP_SYMBOLS_SQL),
+    "strip_emoji": (corpus_text.strip_emoji, corpus_text.STRIP_EMOJI_SQL),
 }
 
 
