@@ -234,3 +234,29 @@ STRIP_EMOJI_SQL = _blanked(
     "[\\x{1F000}-\\x{1FAFF}\\x{2600}-\\x{27BF}\\x{2300}-\\x{23FF}\\x{2B00}-\\x{2BFF}\\x{3030}\\x{303D}"
     "\\x{3297}\\x{3299}\\x{FE0E}-\\x{FE0F}\\x{200D}\\x{20E3}\\x{E0020}-\\x{E007F}]"
 )
+
+
+def _fold_sql(dictionary: str, pad_text: bool, pad_key: bool) -> str:
+    """SQL folding one ordered dictionary over every text with a recursive
+    query: step k applies the k-th rule to the output of step k - 1."""
+    start = "' ' || free_text || ' '" if pad_text else "free_text"
+    key = "' ' || r.source_text || ' '" if pad_key else "r.source_text"
+    return f"""
+WITH RECURSIVE rules AS (
+    SELECT row_number() OVER (ORDER BY priority) AS step, source_text, target_text
+    FROM (SELECT DISTINCT dictionary, priority, source_text, target_text FROM rewrite_rules)
+    WHERE dictionary = '{dictionary}' AND target_text IS NOT NULL
+), fold(sample_id, text, step) AS (
+    SELECT sample_id, {start}, 0 FROM labelled_corpus
+    UNION ALL
+    SELECT f.sample_id, replace(f.text, {key}, ' ' || r.target_text || ' '), f.step + 1
+    FROM fold f JOIN rules r ON r.step = f.step + 1
+)
+SELECT sample_id, {_squeezed("text")} AS text
+FROM fold WHERE step = (SELECT count(*) FROM rules)
+"""
+
+
+EMOTICONS_TO_EMOJI_SQL = _fold_sql("emoticon", pad_text=False, pad_key=False)
+EMOJI_TO_WORDS_SQL = _fold_sql("emoji_word", pad_text=False, pad_key=False)
+EXPAND_PHRASES_SQL = _fold_sql("phrase", pad_text=True, pad_key=True)

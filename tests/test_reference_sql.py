@@ -51,6 +51,9 @@ CASES = {
     "strip_tags": (corpus_text.strip_tags, corpus_text.STRIP_TAGS_SQL),
     "strip_symbols": (corpus_text.strip_symbols, corpus_text.STRIP_SYMBOLS_SQL),
     "strip_emoji": (corpus_text.strip_emoji, corpus_text.STRIP_EMOJI_SQL),
+    "emoticons_to_emoji": (corpus_text.emoticons_to_emoji, corpus_text.EMOTICONS_TO_EMOJI_SQL),
+    "emoji_to_words": (corpus_text.emoji_to_words, corpus_text.EMOJI_TO_WORDS_SQL),
+    "expand_phrases": (corpus_text.expand_phrases, corpus_text.EXPAND_PHRASES_SQL),
 }
 
 
