@@ -260,3 +260,34 @@ FROM fold WHERE step = (SELECT count(*) FROM rules)
 EMOTICONS_TO_EMOJI_SQL = _fold_sql("emoticon", pad_text=False, pad_key=False)
 EMOJI_TO_WORDS_SQL = _fold_sql("emoji_word", pad_text=False, pad_key=False)
 EXPAND_PHRASES_SQL = _fold_sql("phrase", pad_text=True, pad_key=True)
+
+LOOKUP_TOKENS_SQL = f"""
+WITH RECURSIVE rules AS (
+    SELECT row_number() OVER (ORDER BY priority) AS step, source_text, target_text
+    FROM (SELECT DISTINCT dictionary, priority, source_text, target_text FROM rewrite_rules)
+    WHERE dictionary = 'token' AND target_text IS NOT NULL
+), toks AS (
+    SELECT sample_id, unnest(t) AS token, CAST(unnest(generate_series(0, len(t) - 1)) AS INTEGER) AS position
+    FROM (SELECT sample_id, regexp_extract_all(free_text, '[^{_WS}]+') AS t FROM labelled_corpus
+          WHERE free_text IS NOT NULL)
+), walk(sample_id, position, token, value, matched, step) AS (
+    SELECT sample_id, position, token, token, false, 0 FROM toks
+    UNION ALL
+    SELECT w.sample_id, w.position, w.token,
+           CASE WHEN w.value = r.source_text THEN r.target_text ELSE w.value END,
+           w.matched OR w.value = r.source_text, w.step + 1
+    FROM walk w JOIN rules r ON r.step = w.step + 1
+)
+SELECT sample_id, position, token, CASE WHEN matched THEN value END AS replacement
+FROM walk WHERE step = (SELECT count(*) FROM rules)
+"""
+
+EXPAND_TOKENS_SQL = LOOKUP_TOKENS_SQL.split("SELECT sample_id, position, token, CASE")[0] + f"""
+, joined AS (
+    SELECT sample_id, string_agg(value, ' ' ORDER BY position) AS text
+    FROM walk WHERE step = (SELECT count(*) FROM rules) GROUP BY sample_id
+)
+SELECT c.sample_id,
+       CASE WHEN c.free_text IS NOT NULL THEN {_squeezed("coalesce(j.text, '')")} END AS text
+FROM labelled_corpus c LEFT JOIN joined j USING (sample_id)
+"""

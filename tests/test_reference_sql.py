@@ -54,6 +54,8 @@ CASES = {
     "emoticons_to_emoji": (corpus_text.emoticons_to_emoji, corpus_text.EMOTICONS_TO_EMOJI_SQL),
     "emoji_to_words": (corpus_text.emoji_to_words, corpus_text.EMOJI_TO_WORDS_SQL),
     "expand_phrases": (corpus_text.expand_phrases, corpus_text.EXPAND_PHRASES_SQL),
+    "lookup_tokens": (corpus_text.lookup_tokens, corpus_text.LOOKUP_TOKENS_SQL),
+    "expand_tokens": (corpus_text.expand_tokens, corpus_text.EXPAND_TOKENS_SQL),
 }
 
 
