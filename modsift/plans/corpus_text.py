@@ -291,3 +291,14 @@ SELECT c.sample_id,
        CASE WHEN c.free_text IS NOT NULL THEN {_squeezed("coalesce(j.text, '')")} END AS text
 FROM labelled_corpus c LEFT JOIN joined j USING (sample_id)
 """
+
+# An address starts at the text start or after white space or @; that
+# boundary character is captured and written back.
+STRIP_EMAILS_SQL = (
+    "SELECT sample_id, "
+    + _squeezed(
+        "regexp_replace(free_text, '(^|[" + _WS + "@])[^" + _WS + "@]+@[^" + _WS + "@]+\\.[^" + _WS
+        + "@]+', '\\1 ', 'g')"
+    )
+    + " AS text FROM labelled_corpus"
+)

@@ -56,6 +56,7 @@ CASES = {
     "expand_phrases": (corpus_text.expand_phrases, corpus_text.EXPAND_PHRASES_SQL),
     "lookup_tokens": (corpus_text.lookup_tokens, corpus_text.LOOKUP_TOKENS_SQL),
     "expand_tokens": (corpus_text.expand_tokens, corpus_text.EXPAND_TOKENS_SQL),
+    "strip_emails": (corpus_text.strip_emails, corpus_text.STRIP_EMAILS_SQL),
 }
 
 
