@@ -302,3 +302,20 @@ STRIP_EMAILS_SQL = (
     )
     + " AS text FROM labelled_corpus"
 )
+
+# Character lists stand in for back-references, which the SQL engine's
+# regular expressions lack.
+HAS_REPEATED_CHAR_SQL = f"""
+SELECT sample_id,
+       CASE WHEN free_text IS NOT NULL THEN coalesce(list_bool_or(
+           list_transform(range(1, len(c)), lambda i: c[i] = c[i + 1])), false) END AS flag
+FROM (SELECT sample_id, free_text, string_split({_squeezed("free_text")}, '') AS c FROM labelled_corpus)
+"""
+
+COLLAPSE_REPEATS_SQL = f"""
+SELECT sample_id,
+       CASE WHEN free_text IS NOT NULL THEN {_squeezed(
+           "array_to_string(list_transform(list_filter(range(1, len(c) + 1), lambda i: i = 1 OR c[i] <> c[i - 1]"
+           " OR NOT regexp_matches(c[i], '^[\\p{L}\\p{M}\\p{Nd}_]$')), lambda i: c[i]), '')")} END AS text
+FROM (SELECT sample_id, free_text, string_split(free_text, '') AS c FROM labelled_corpus)
+"""

@@ -57,6 +57,8 @@ CASES = {
     "lookup_tokens": (corpus_text.lookup_tokens, corpus_text.LOOKUP_TOKENS_SQL),
     "expand_tokens": (corpus_text.expand_tokens, corpus_text.EXPAND_TOKENS_SQL),
     "strip_emails": (corpus_text.strip_emails, corpus_text.STRIP_EMAILS_SQL),
+    "has_repeated_char": (corpus_text.has_repeated_char, corpus_text.HAS_REPEATED_CHAR_SQL),
+    "collapse_repeats": (corpus_text.collapse_repeats, corpus_text.COLLAPSE_REPEATS_SQL),
 }
 
 
