@@ -39,3 +39,21 @@ def video_comment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_comments_per_video(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.latest_comments_per_video(_pages(spark, base_dir), n=20)
+
+
+# Reference SQL (DuckDB): the first non-blank v parameter, '+' as space and
+# percent-decoded, else the text after the last '/' of the path.
+VIDEO_ID_FROM_URL_SQL = r"""
+WITH q AS (
+    SELECT page_id, video_url,
+           regexp_extract(video_url, '^[^?#]*\?([^#]*)', 1) AS query,
+           regexp_extract(video_url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1) AS path
+    FROM comment_pages
+)
+SELECT page_id, video_url,
+       CASE WHEN video_url IS NOT NULL THEN coalesce(
+           url_decode(replace(substr(list_filter(string_split(query, '&'),
+               lambda p: split_part(p, '=', 1) = 'v' AND contains(p, '=') AND len(p) > 2)[1], 3), '+', ' ')),
+           string_split(path, '/')[-1]) END AS video_id
+FROM q
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from modsift.plans import corpus_text, evaluation, features, senses, topic_reports
+from modsift.plans import comment_pages, corpus_text, evaluation, features, senses, topic_reports
 
 TABLES = [
     "scored_messages", "result_messages", "labelled_corpus", "eval_scores", "arrival_log",
@@ -59,6 +59,7 @@ CASES = {
     "strip_emails": (corpus_text.strip_emails, corpus_text.STRIP_EMAILS_SQL),
     "has_repeated_char": (corpus_text.has_repeated_char, corpus_text.HAS_REPEATED_CHAR_SQL),
     "collapse_repeats": (corpus_text.collapse_repeats, corpus_text.COLLAPSE_REPEATS_SQL),
+    "video_id_from_url": (comment_pages.video_id_from_url, comment_pages.VIDEO_ID_FROM_URL_SQL),
 }
 
 
