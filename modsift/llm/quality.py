@@ -42,7 +42,8 @@ def _repeated_words(words: Column) -> Column:
     """Words inside windows of WINDOW words that occur twice or more in the text."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     windows = let(hashes, lambda h: F.transform(
-        F.sequence(F.lit(1), F.size(h) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(h, i, WINDOW))))
+        F.slice(h, 1, F.size(h) - (WINDOW - 1)),
+        lambda first, i: F.xxhash64(first, *[F.get(h, i + k) for k in range(1, WINDOW)])))
 
     def covered(found: Column) -> Column:
         ordered = F.sort_array(F.transform(found, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
