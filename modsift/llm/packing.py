@@ -19,12 +19,15 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from modsift.llm.common import read_documents, stored
 
@@ -41,6 +44,32 @@ PIECE_FIELDS = [
 PIECE_SCHEMA = ", ".join(f"`{name}` BIGINT" for name, _ in PIECE_FIELDS)
 
 
+# How byte-level BPE splits a text; merges never cross these pieces.
+PIECES = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+CACHED = 1 << 19            # pieces whose ids a task remembers
+
+
+class Encoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once."""
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True        # their names in a text are plain text
+        self.known: dict[str, list[int]] = {}
+
+    def __call__(self, text: str) -> np.ndarray:
+        pieces = PIECES.findall(text)
+        new = list({p for p in pieces if p not in self.known})
+        if len(self.known) + len(new) > CACHED:
+            self.known, new = {}, list(set(pieces))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = found.ids
+        ids = list(chain.from_iterable(map(self.known.__getitem__, pieces)))
+        ids.append(END_ID)
+        return np.array(ids, dtype="<u4")
+
+
 class Packer:
     """Packs the documents of one task; ``rows`` collects the placed pieces."""
 
@@ -113,25 +142,18 @@ def pack(docs: DataFrame, tokenizer_file: str, contexts: tuple[int, ...] = CONTE
     """Pieces of ``docs`` (doc_id, text) with their places in sequences.
 
     With ``with_ids``, each piece carries its ids as little-endian unsigned
-    32-bit numbers.
+    32-bit numbers. The tokenizer must be a byte-level BPE.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = file.read()                                # one vocabulary, shipped to the tasks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark already fills the cores
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True             # their names in a text are plain text
+        encode = Encoder(model)
         packer = Packer(TaskContext.get().partitionId(), contexts, with_ids)
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                for doc_id, found in zip(part.column(0).to_pylist(), encoded):
-                    packer.add(doc_id, np.array([*found.ids, END_ID], dtype="<u4"))
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                packer.add(doc_id.as_py(), encode(text.as_py() or ""))
                 if packer.buffered >= BUFFER_IDS:
                     packer.pack()
                     yield packer.take()
