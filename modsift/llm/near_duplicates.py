@@ -167,7 +167,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("minima").alias("minima"))
     nodes = stored(chosen_nodes(sets), "compared-nodes")
     texts = (docs.select(F.col("doc_id").cast("long"), "text")
-             .join(nodes.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")), "doc_id")
+             .join(nodes.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).hint("merge"), "doc_id")
              .select("doc_id", "text", F.explode("nodes").alias("node")))
     links = texts.groupBy("node").applyInArrow(linked, "a BIGINT, b BIGINT")
     joined = sets.select("set_key", F.col("doc_id").alias("first")).join(
