@@ -5,15 +5,18 @@ The counts form a context trie whose shorter contexts are sums of the longer
 ones. A byte is predicted from the longest context that has followed it before;
 each shorter context costs an escape, and bytes already ruled out by the longer
 context are excluded from the shorter one. The score is the log10 probability
-of the text and its end. If the corpus has more than TRIE_NODES contexts with a
-next byte, the rarest are left to the shorter contexts; that bounds the memory
-of every task.
+of the text and its end.
 
-Beside it stands a word model with add-one smoothing. Frequent words (a bounded
-table) are looked up in the tasks; all others are joined with their counts.
+Every count takes part, however large the corpus is. Tasks hold the short
+contexts, which are bounded by the number of byte triples, and the most frequent
+long ones; rarer long contexts are joined with the texts that use them.
+
+Beside it stands a word model with add-one smoothing. Frequent words are looked
+up in the tasks; all others are joined with their counts in the same way.
 
 Null texts are empty and consist of the end alone. Repeated rows are scored one
-by one, and train the model as often as they occur.
+by one, and train the model as often as they occur. A row without doc_id is
+trained on. Without training texts, all bytes are equally likely.
 """
 
 from __future__ import annotations
@@ -25,16 +28,17 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modsift.llm.common import LOWER, UPPER, read_documents, stored
 
-ORDER = 5
-TRIE_NODES = 2_000_000
+ORDER = 5                      # bytes in a long context
+SHORT_ORDERS = (0, 1, 2)       # bytes in the contexts that are tried after it
 DISCOUNT = 0.5                 # taken from each byte seen in a context, for the escape
-FREQUENT_WORDS = 200_000
+HELD_CODES = 2_000_000         # entries of long contexts that each task holds
+HELD_WORDS = 200_000           # words that each task holds
 FOLDS, HELD_OUT = 7, 2
 
 TO_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
@@ -86,64 +90,92 @@ def count_corpus(docs: DataFrame) -> DataFrame:
         "kind", "key").agg(F.sum("n").alias("n"))
 
 
-class ByteTrie:
-    """Log probabilities of bytes after contexts of ORDER bytes down to none."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        self.levels = []
-        above = None
-        for order in range(ORDER, -1, -1):
-            codes = codes & ((1 << (8 * (order + 1))) - 1)
-            codes, at = np.unique(codes, return_inverse=True)
-            counts = np.bincount(at, counts).astype(np.float64)
-            contexts, of = np.unique(codes >> 8, return_inverse=True)
-            total, kinds = np.bincount(of, counts), np.bincount(of).astype(np.float64)
-            if above is not None:
-                # What the longer context has seen is excluded from this one.
-                seen = np.bincount(above["of"], counts[np.searchsorted(codes, above["codes"] & (
-                    (1 << (8 * (order + 1))) - 1))], len(above["contexts"]))
-                parent = np.searchsorted(contexts, above["contexts"] & ((1 << (8 * order)) - 1))
-                above["left_total"], above["left_kinds"] = total[parent] - seen, kinds[parent] - above["kinds"]
-            above = {"codes": codes, "counts": counts, "contexts": contexts, "of": of, "total": total, "kinds": kinds}
-            self.levels.append(above)
-        above["left_total"], above["left_kinds"] = np.zeros(1), 256 - above["kinds"]
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each code given those before it."""
-        result, open_ = np.zeros(len(codes)), np.arange(len(codes))
-        total, kinds = np.full(len(codes), np.nan), np.full(len(codes), np.nan)
-        for order, level in zip(range(ORDER, -1, -1), self.levels):
-            code = codes[open_] & ((1 << (8 * (order + 1))) - 1)
-            at = np.minimum(np.searchsorted(level["contexts"], code >> 8), len(level["contexts"]) - 1)
-            there = level["contexts"][at] == code >> 8
-            entered = np.isnan(total)                      # no exclusions so far
-            total = np.where(entered, level["total"][at], total)
-            kinds = np.where(entered, level["kinds"][at], kinds)
-            place = np.minimum(np.searchsorted(level["codes"], code), len(level["codes"]) - 1)
-            hit = there & (level["codes"][place] == code)
-            result[open_[hit]] += np.log10((level["counts"][place[hit]] - DISCOUNT) / total[hit])
+def least_count(counts: DataFrame, room: int, entries: Column) -> int:
+    """The power of two from which on all rows counted so often fit in ``room`` entries."""
+    sizes = counts.groupBy(F.length(F.bin("n")).alias("bits")).agg(
+        F.sum(entries)).orderBy(F.desc("bits")).collect()            # 63 rows at most
+    for bits, found in sizes:
+        room -= found
+        if room < 0:
+            return 1 << bits
+    return 1
+
+
+class Level:
+    """Counts of bytes after contexts of one length.
+
+    ``codes`` are sorted and hold a context and its next byte each. What a
+    context has seen is excluded from the next shorter one, ``below``.
+    """
+
+    def __init__(self, order: int, codes: np.ndarray, counts: np.ndarray, below: Level | None):
+        self.order, self.codes, self.counts, self.below = order, codes, counts.astype(np.float64), below
+        self.contexts, of = np.unique(codes >> 8, return_inverse=True)
+        size = len(self.contexts)
+        self.total, self.kinds = np.bincount(of, self.counts, size), np.bincount(of, minlength=size).astype(np.float64)
+        if below is None:
+            self.left_total, self.left_kinds = np.zeros(size), 256 - self.kinds
+        else:
+            excluded = below.counts[np.searchsorted(below.codes, codes & ((256 << 8 * below.order) - 1))]
+            parent = np.searchsorted(below.contexts, self.contexts & ((1 << 8 * below.order) - 1))
+            self.left_total = below.total[parent] - np.bincount(of, excluded, size)
+            self.left_kinds = below.kinds[parent] - self.kinds
+
+    def knows(self, codes: np.ndarray) -> np.ndarray:
+        """Whether the context of each code occurs here."""
+        return find(self.contexts, (codes >> 8) & ((1 << 8 * self.order) - 1))[1]
+
+
+def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in a sorted array, and whether they are there."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
+
+def log_probability(level: Level | None, codes: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each code given those before it."""
+    result, left = np.zeros(len(codes)), np.arange(len(codes))
+    total, kinds = np.full(len(codes), np.nan), np.full(len(codes), np.nan)    # nan: nothing is excluded yet
+    while level is not None:
+        if len(level.codes):
+            code = codes[left] & ((256 << 8 * level.order) - 1)
+            at, there = find(level.contexts, code >> 8)
+            fresh = there & np.isnan(total)
+            total[fresh], kinds[fresh] = level.total[at[fresh]], level.kinds[at[fresh]]
+            place, hit = find(level.codes, code)
+            result[left[hit]] += np.log10((level.counts[place[hit]] - DISCOUNT) / total[hit])
             escaped = there & ~hit & (total > 0)
-            result[open_[escaped]] += np.log10(DISCOUNT * kinds[escaped] / total[escaped])
-            total = np.where(there, level["left_total"][at], np.nan)[~hit]
-            kinds = np.where(there, level["left_kinds"][at], np.nan)[~hit]
-            open_ = open_[~hit]
-        result[open_] -= np.log10(np.maximum(kinds, 1))    # never seen: any byte that is left
-        return result
+            result[left[escaped]] += np.log10(DISCOUNT * kinds[escaped] / total[escaped])
+            total = np.where(there, level.left_total[at], np.nan)[~hit]
+            kinds = np.where(there, level.left_kinds[at], np.nan)[~hit]
+            left = left[~hit]
+        level = level.below
+    result[left] -= np.log10(np.where(np.isnan(kinds), 256, np.maximum(kinds, 1)))     # any byte that is left
+    return result
+
+
+def short_levels(codes: DataFrame) -> Level | None:
+    """Counts after the short contexts; at most 256 ** 3 rows."""
+    rows = codes.groupBy(F.col("key").bitwiseAND((256 << 8 * SHORT_ORDERS[-1]) - 1).alias("key")).agg(
+        F.sum("n").alias("n")).toArrow()
+    keys, counts, level = rows["key"].to_numpy(), rows["n"].to_numpy(), None
+    for order in SHORT_ORDERS if len(keys) else ():
+        known, at = np.unique(keys & ((256 << 8 * order) - 1), return_inverse=True)
+        level = Level(order, known, np.bincount(at, counts), level)
+    return level
 
 
-def train(counts: DataFrame) -> ByteTrie:
-    """The trie of the most frequent codes; its size is bounded by TRIE_NODES."""
-    rows = (counts.filter("kind = 'byte'").orderBy(F.desc("n"), "key").limit(TRIE_NODES)
-            .select("key", "n").toArrow())
-    if not rows.num_rows:
-        return ByteTrie(np.zeros(1, np.int64), np.ones(1))
-    return ByteTrie(rows["key"].to_numpy(), rows["n"].to_numpy())
+def long_level(codes: np.ndarray, counts: np.ndarray, below: Level | None) -> Level:
+    order = np.argsort(codes)
+    return Level(ORDER, codes[order], counts[order], below)
 
 
+COUNTED = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
 SCORED = pa.schema([
     ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-    ("score", pa.float64()), ("row", pa.int64()),
-    ("rare", pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())])))])
+    ("score", pa.float64()), ("row", pa.int64()), ("rare_words", COUNTED), ("rare_codes", COUNTED)])
 
 
 def _scored(rows: list[tuple]) -> pa.RecordBatch:
@@ -155,17 +187,52 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Train on the documents outside the held-out fold and score all of them."""
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+def rare_contexts(scored: DataFrame, codes: DataFrame, below: Broadcast) -> DataFrame:
+    """What long contexts that tasks don't hold add to the score of each row."""
+    context = F.shiftright("key", 8)
+    used = scored.select("row", F.inline("rare_codes")).withColumn("context", context)
+    followed = codes.join(used.select("context").distinct(), context == F.col("context"), "left_semi").groupBy(
+        context.alias("context")).agg(F.collect_list(F.struct("key", "n")).alias("followed_by"))   # 256 at most
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows, code, n, entries = batch.columns
+            seen = entries.flatten()
+            keys, first = np.unique(seen.field(0).to_numpy(), return_index=True)
+            level = long_level(keys, seen.field(1).to_numpy()[first], below.value)
+            code = code.to_numpy()
+            more = log_probability(level, code) - log_probability(below.value, code)
+            yield pa.RecordBatch.from_arrays([rows, pa.array(more * n.to_numpy())], ["row", "more"])
+
+    return (used.join(followed, "context").select("row", "key", "n", "followed_by")
+            .mapInArrow(run, "row BIGINT, more DOUBLE").groupBy("row").agg(F.sum("more").alias("more_score")))
+
+
+def score_documents(docs: DataFrame, held_codes: int = HELD_CODES, held_words: int = HELD_WORDS) -> DataFrame:
+    """Train on the documents outside the held-out fold and score all of them.
+
+    ``held_codes`` and ``held_words`` bound what a task keeps in memory and do
+    not change the scores.
+    """
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = stored(count_corpus(docs.filter(~held_out(F.col("doc_id")))), "corpus-counts")
     words = counts.filter("kind = 'word'").select("key", "n")
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
-    frequent = spark.sparkContext.broadcast(dict(zip(top["key"].to_pylist(), top["n"].to_pylist())))
-    trie = spark.sparkContext.broadcast(train(counts))
-    below = log10(n_all + distinct + 1)
+    below_one = log10(n_all + distinct + 1)
+    top = words.filter(F.col("n") >= least_count(words, held_words, F.lit(1))).toArrow()
+    frequent = broadcast(dict(zip(top["key"].to_pylist(), top["n"].to_pylist())))
+
+    codes = counts.filter("kind = 'byte'").select("key", "n")
+    contexts = codes.groupBy(F.shiftright("key", 8).alias("context")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    often = contexts.filter(F.col("n") >= least_count(contexts, held_codes, F.col("kinds"))).select("context")
+    held = codes.join(often, F.shiftright("key", 8) == F.col("context"), "left_semi").toArrow()
+    short = short_levels(codes)
+    below = broadcast(short)
+    trie = broadcast(long_level(held["key"].to_numpy(), held["n"].to_numpy(), short))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36        # names a row within this job
@@ -180,9 +247,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     if seen is None:
                         rare.append({"key": key, "n": n})
                     else:
-                        known, base = known + n, base + n * (log10(seen + 1) - below)
-                score = float(trie.value.score(byte_codes(data)).sum())
-                rows.append((doc_id.as_py(), sum(keys.values()), known, base, score, row, rare))
+                        known, base = known + n, base + n * (log10(seen + 1) - below_one)
+                code, times = np.unique(byte_codes(data), return_counts=True)
+                score = float(log_probability(trie.value, code) @ times)
+                other = ~trie.value.knows(code)
+                rare_codes = [{"key": k, "n": n} for k, n in zip(code[other].tolist(), times[other].tolist())]
+                rows.append((doc_id.as_py(), sum(keys.values()), known, base, score, row, rare, rare_codes))
                 row += 1
                 if len(rows) == 500:
                     yield _scored(rows)
@@ -190,20 +260,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
             if rows:
                 yield _scored(rows)
 
+    counted = "ARRAY<STRUCT<key: BIGINT, n: BIGINT>>"
     scored = stored(docs.mapInArrow(
         run, "doc_id BIGINT, n_tokens BIGINT, known BIGINT, base DOUBLE, score DOUBLE, row BIGINT, "
-             "rare ARRAY<STRUCT<key: BIGINT, n: BIGINT>>"), "scored-documents")
+             f"rare_words {counted}, rare_codes {counted}"), "scored-documents")
     # Rare words: those that were trained on are found by a join, the others count 0.
-    found = (scored.select("row", F.inline("rare")).join(words.withColumnRenamed("n", "seen"), "key")
+    found = (scored.select("row", F.inline("rare_words")).join(words.withColumnRenamed("n", "seen"), "key")
              .groupBy("row").agg(F.sum("n").alias("more_known"), F.sum(
                  F.col("n") * F.log10(F.col("seen") + 1)).alias("more_base")))
-    in_rare = F.aggregate("rare", F.lit(0).cast("long"), lambda total, word: total + word["n"])
-    return scored.join(found, "row", "left").select(
+    in_rare = F.aggregate("rare_words", F.lit(0).cast("long"), lambda total, word: total + word["n"])
+    return scored.join(found, "row", "left").join(rare_contexts(scored, codes, below), "row", "left").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - in_rare * F.lit(float(below))).alias("base_score"),
-        "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - in_rare * F.lit(float(below_one))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
