@@ -27,6 +27,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,21 +40,39 @@ SHORT_ORDERS = (0, 1, 2)       # bytes in the contexts that are tried after it
 DISCOUNT = 0.5                 # taken from each byte seen in a context, for the escape
 HELD_CODES = 2_000_000         # entries of long contexts that each task holds
 HELD_WORDS = 200_000           # words that each task holds
+BLOCK = 1 << 22                # bytes that a task looks up at a time
 FOLDS, HELD_OUT = 7, 2
 
 TO_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 END = -1                       # key of the end of a text; words have hashed keys
 
 
-def byte_codes(data: bytes) -> np.ndarray:
-    """Each byte and the final 0 with the ORDER bytes before it, as one number."""
-    padded = np.frombuffer(bytes(ORDER) + data + b"\0", np.uint8).astype(np.int64)
-    codes = np.zeros(len(data) + 1, np.int64)
+def byte_codes(data: bytes, start: int, end: int) -> np.ndarray:
+    """Bytes ``start`` to ``end`` of a text and its final 0, each with the ORDER
+    bytes before it, as one number."""
+    padded = np.frombuffer(bytes(ORDER) + data + b"\0", np.uint8)[start:end + ORDER].astype(np.int64)
+    size = len(padded) - ORDER
+    codes = np.zeros(size, np.int64)
     for k in range(ORDER + 1):
-        codes = (codes << 8) | padded[k:k + len(codes)]
+        codes = (codes << 8) | padded[k:k + size]
     return codes
 
 
+def code_blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Byte codes of many texts, BLOCK or so at a time, with the place of their text."""
+    codes, owners, size = [], [], 0
+    for place, data in enumerate(texts):
+        for start in range(0, len(data) + 1, BLOCK):
+            codes.append(byte_codes(data, start, min(start + BLOCK, len(data) + 1)))
+            owners.append(place)
+            size += len(codes[-1])
+            if size >= BLOCK:
+                yield np.repeat(owners, [len(c) for c in codes]), np.concatenate(codes)
+                codes, owners, size = [], [], 0
+    if codes:
+        yield np.repeat(owners, [len(c) for c in codes]), np.concatenate(codes)
+
+
 def word_keys(data: bytes) -> Counter:
     found = Counter({xxhash.xxh3_64_intdigest(word) >> 1: n for word, n in Counter(data.split()).items()})
     found[END] = 1
@@ -66,21 +85,19 @@ def _lowered(text: pa.Scalar) -> bytes:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        texts = [_lowered(text) for text in batch.column(0)]
+        for _, codes in code_blocks(texts):
+            found = pc.value_counts(pa.array(codes))
+            yield _counted("byte", found.field(0), found.field(1))
         words: Counter = Counter()
-        codes = []
-        for text in batch.column(0):
-            data = _lowered(text)
+        for data in texts:
             words.update(word_keys(data))
-            codes.append(byte_codes(data))
-        if codes:
-            keys, counts = np.unique(np.concatenate(codes), return_counts=True)
-            yield _counted("byte", keys, counts)
-            yield _counted("word", list(words), list(words.values()))
+        yield _counted("word", list(words), list(words.values()))
 
 
-def _counted(kind: str, keys, counts) -> pa.RecordBatch:
+def _counted(kind: str, keys: pa.Array | list, counts: pa.Array | list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([kind] * len(keys)), pa.array(keys, pa.int64()), pa.array(counts, pa.int64())],
+        [pa.repeat(kind, len(keys)), pa.array(keys, pa.int64()), pa.array(counts, pa.int64())],
         ["kind", "key", "n"])
 
 
@@ -237,9 +254,16 @@ def score_documents(docs: DataFrame, held_codes: int = HELD_CODES, held_words: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36        # names a row within this job
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                data = _lowered(text)
+            texts, rows = [_lowered(text) for text in batch.column(1)], []
+            scores, others = np.zeros(len(texts)), [Counter() for _ in texts]
+            for owner, codes in code_blocks(texts):
+                found = pa.array(codes).dictionary_encode()            # score each distinct code once
+                distinct, at = found.dictionary.to_numpy(), found.indices.to_numpy()
+                scores += np.bincount(owner, log_probability(trie.value, distinct)[at], len(texts))
+                other = ~trie.value.knows(distinct)[at]
+                for place, code in zip(owner[other].tolist(), codes[other].tolist()):
+                    others[place][code] += 1
+            for doc_id, data, score, rare_codes in zip(batch.column(0), texts, scores.tolist(), others):
                 keys = word_keys(data)
                 known, base, rare = 0, 0.0, []
                 for key, n in keys.items():
@@ -248,11 +272,8 @@ def score_documents(docs: DataFrame, held_codes: int = HELD_CODES, held_words: i
                         rare.append({"key": key, "n": n})
                     else:
                         known, base = known + n, base + n * (log10(seen + 1) - below_one)
-                code, times = np.unique(byte_codes(data), return_counts=True)
-                score = float(log_probability(trie.value, code) @ times)
-                other = ~trie.value.knows(code)
-                rare_codes = [{"key": k, "n": n} for k, n in zip(code[other].tolist(), times[other].tolist())]
-                rows.append((doc_id.as_py(), sum(keys.values()), known, base, score, row, rare, rare_codes))
+                rows.append((doc_id.as_py(), sum(keys.values()), known, base, score, row, rare,
+                             [{"key": code, "n": n} for code, n in rare_codes.items()]))
                 row += 1
                 if len(rows) == 500:
                     yield _scored(rows)
