@@ -51,14 +51,20 @@ CACHED = 1 << 19            # pieces whose ids a task remembers
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once."""
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
+
+    Texts that hold a special token by name are encoded whole, as the tokenizer
+    itself does it.
+    """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True        # their names in a text are plain text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, list[int]] = {}
 
     def __call__(self, text: str) -> np.ndarray:
+        if any(token in text for token in self.special):
+            return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END_ID], dtype="<u4")
         pieces = PIECES.findall(text)
         new = list({p for p in pieces if p not in self.known})
         if len(self.known) + len(new) > CACHED:
