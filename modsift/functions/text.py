@@ -13,6 +13,7 @@ Unicode-aware; without it Java treats only ASCII white space as space.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,7 +24,7 @@ from modsift.functions.lookup import HashedLookup
 # Regular expressions of the normalisation chain.
 TOKEN = r"(?U)\S+"
 WHITE_RUN = r"(?U)\s+"
-EDGES = r"(?U)^\s+|\s+$"
+EDGES = r"(?U)^\s++|(?<!\s)\s++$"           # linear time on long inner runs
 URL = r"(?U)https?://\S+|www\.\S+"
 # An address: a local part that starts at the text start, after white space
 # or after an @, then @, then one run holding a dot with text on both sides.
@@ -90,13 +91,12 @@ def lowercase(c) -> Column:
 def fold_replace(c, rules: Sequence[tuple[str, str]], pad: bool = True) -> Column:
     """Apply literal replace rules in order, each seeing the previous output.
 
-    With ``pad`` the replacement is surrounded by spaces. The rules form one
-    nested expression, which code generation compiles into a single loop.
+    With ``pad`` the replacement is surrounded by spaces. The rules are one
+    literal array, so the plan does not grow with the dictionary.
     """
-    out = _col(c)
-    for source, target in rules:
-        out = F.replace(out, F.lit(source), F.lit(f" {target} " if pad else target))
-    return out
+    pairs = [{"source": source, "target": f" {target} " if pad else target} for source, target in rules]
+    table = F.from_json(F.lit(json.dumps(pairs)), "ARRAY<STRUCT<source: STRING, target: STRING>>")
+    return F.aggregate(table, _col(c), lambda text, rule: F.replace(text, rule["source"], rule["target"]))
 
 
 def emoticons_to_emoji(c, rules: Sequence[tuple[str, str]]) -> Column:
@@ -133,10 +133,7 @@ def normalize_laughter(c) -> Column:
 
 def expand_phrases(c, rules: Sequence[tuple[str, str]]) -> Column:
     padded = F.concat(F.lit(" "), _col(c), F.lit(" "))
-    out = padded
-    for source, target in rules:
-        out = F.replace(out, F.lit(f" {source} "), F.lit(f" {target} "))
-    return squeeze_spaces(out)
+    return squeeze_spaces(fold_replace(padded, [(f" {source} ", target) for source, target in rules]))
 
 
 def strip_emoji(c) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date and time: date, 'T' or one space, time, optional fraction,
 # optional zone 'Z' or a signed hh:mm offset.
-ISO_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_event_time(c: Column) -> Column:

@@ -149,9 +149,9 @@ def distinct_terms(terms: DataFrame) -> list[str]:
     return sorted(r.abb for r in distinct.collect() if r.abb)
 
 
-def occurrences_udf(term_list: list[str], width: int = SPAN_WIDTH):
+def occurrences_udf(term_list: list[str], width: int | None = SPAN_WIDTH):
     """A pandas UDF listing every space-delimited occurrence of the terms in
-    the first ``width`` code points of each text.
+    the first ``width`` code points of each text, or in all of it for None.
 
     A term occupies whole pieces of the text split at U+0020, so the walk
     keys each term by its first piece; neighbouring occurrences that share a
@@ -180,8 +180,9 @@ def occurrences_udf(term_list: list[str], width: int = SPAN_WIDTH):
     return occurrences
 
 
-def find_ambiguous_terms(texts: DataFrame, id_col: str, text_col: str, terms: DataFrame) -> DataFrame:
-    finder = occurrences_udf(distinct_terms(terms))
+def find_ambiguous_terms(texts: DataFrame, id_col: str, text_col: str, terms: DataFrame,
+                         width: int | None = SPAN_WIDTH) -> DataFrame:
+    finder = occurrences_udf(distinct_terms(terms), width)
     return (
         texts.where(F.col(text_col).isNotNull())
         .select(id_col, F.explode(finder(F.col(text_col))).alias("o"))
@@ -194,7 +195,7 @@ def find_ambiguous_terms(texts: DataFrame, id_col: str, text_col: str, terms: Da
 def sense_tokens(abb: Column, start: Column, end: Column, cmt: Column) -> Column:
     """Hashed-feature tokens crossed with the abbreviation: the term itself,
     every context word, and the words right before and after the span."""
-    left = F.regexp_extract(F.substring(cmt, 1, F.greatest(start, F.lit(0))), r"(?U)(\S+)\s*$", 1)
+    left = F.regexp_extract(F.substring(cmt, 1, F.greatest(start, F.lit(0))), r"(?U)(?<!\S)(\S++)\s*+$", 1)
     right = F.regexp_extract(F.substring(cmt, end + 1, 1 << 30), r"(?U)^\s*(\S+)", 1)
     words = F.filter(F.split(F.lower(cmt), r"\s+"), lambda w: w != "")
     prefix = F.concat(abb, F.lit("|"))
@@ -269,7 +270,7 @@ def resolve_abbreviations(texts: DataFrame, id_col: str, text_col: str, terms: D
                           model: SenseModel) -> DataFrame:
     """Find ambiguous terms in each text, predict their meanings from the
     original text, and splice the meanings in by position."""
-    found = find_ambiguous_terms(texts, id_col, text_col, terms)
+    found = find_ambiguous_terms(texts, id_col, text_col, terms, width=None)
     contexts = found.join(texts.select(id_col, F.col(text_col).alias("cmt")), id_col)
     predicted = model.predict(contexts)
     spans = predicted.groupBy(id_col).agg(

@@ -39,11 +39,19 @@ def json_int(v: Column, key: str, type_name: str = "int") -> Column:
 
 def with_json(df: DataFrame) -> DataFrame:
     """Adds ``_text`` (valid UTF-8 or null), ``_keys`` (top-level keys of a
-    JSON object, else null) and ``_v`` (the parsed value)."""
+    JSON object, else null) and ``_v`` (the parsed value).
+
+    The parser ignores what follows a complete value. Text that is also valid
+    inside a list and inside an object holds one value and nothing else. Of a
+    repeated key, the last value counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), "_text", F.lit(after))).isNotNull()
+    complete = inside("[", "]") & inside('{"value":', "}")
     return (
         df.withColumn("_text", F.when(F.is_valid_utf8(text), text))
-        .withColumn("_keys", F.json_object_keys("_text"))
+        .withColumn("_keys", F.when(complete, F.json_object_keys("_text")))
         .withColumn("_v", F.when(F.col("_keys").isNotNull(), F.try_parse_json("_text")))
     )
 
