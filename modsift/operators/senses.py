@@ -12,8 +12,8 @@ once, which built-in expressions can only do with a shuffle per text.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -225,6 +225,16 @@ class SenseModel:
         return labels.transform(scored).drop("sense_tokens", "features", "rawPrediction",
                                              "probability", "prediction")
 
+    def save(self, path: str) -> None:
+        """Write the fitted parts into a new folder."""
+        for name, part in (("indexer", self.indexer), ("logistic", self.model), ("hasher", self.hasher)):
+            part.save(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, path: str) -> "SenseModel":
+        return cls(StringIndexerModel.load(f"{path}/indexer"), LogisticRegressionModel.load(f"{path}/logistic"),
+                   HashingTF.load(f"{path}/hasher"))
+
 
 def fit_sense_model(train: DataFrame, reg: float = 0.01) -> SenseModel:
     hasher = HashingTF(inputCol="sense_tokens", outputCol="features", numFeatures=1 << 12, binary=True)

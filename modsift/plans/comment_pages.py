@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modsift.sources import pages as P
 from modsift.sources.tables import read_table
 from modsift.session import scratch_path
+from modsift.streaming.jobs import batch_ids
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,9 +25,36 @@ def ingest_comment_pages(spark: SparkSession, base_dir: str, output_path: str |
     return P.ingest_comment_pages(_pages(spark, base_dir), path)
 
 
-def upsert_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, _ = P.upsert_comments(_pages(spark, base_dir))
-    return table
+def merge_pages(pages: DataFrame, store: str) -> DataFrame:
+    """Merge pages into the comment table kept in the folder ``store``.
+
+    Each merge writes the table anew as the next ``comments/batch=<n>``, the
+    elements without an id under ``rejects``, and last the keys of the merged
+    pages under ``merged_pages``, which makes the merge count. Pages merged
+    before are left out, so a repeated or broken-off run changes nothing.
+    """
+    spark = pages.sparkSession
+    done = batch_ids(spark, f"{store}/merged_pages")
+    table = None
+    if done:
+        table = spark.read.parquet(f"{store}/comments/batch={max(done)}")
+        pages = P.unmerged_pages(pages, spark.read.parquet(f"{store}/merged_pages").select(*P.PAGE_KEY))
+        if pages.isEmpty():
+            return table
+    tried = [i for part in ("rejects", "comments", "merged_pages")
+             for i in batch_ids(spark, f"{store}/{part}", finished=False)]
+    batch = f"batch={max(tried, default=-1) + 1}"
+    comments, rejects = P.upsert_comments(pages, table)
+    rejects.write.parquet(f"{store}/rejects/{batch}")
+    comments.write.parquet(f"{store}/comments/{batch}")
+    pages.select(*P.PAGE_KEY).distinct().write.parquet(f"{store}/merged_pages/{batch}")
+    return spark.read.parquet(f"{store}/comments/{batch}")
+
+
+def upsert_comments(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the landed pages into a stored comment table (a new one in the work
+    folder unless ``store`` names one) and return the table."""
+    return merge_pages(_pages(spark, base_dir), store or scratch_path(spark, "comment-store"))
 
 
 def video_id_from_url(spark: SparkSession, base_dir: str) -> DataFrame:

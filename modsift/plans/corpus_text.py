@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from modsift.functions import text as T
 from modsift.operators import normalize as N
 from modsift.operators import reports as R
+from modsift.session import scratch_path
 from modsift.sources.rules import RuleSet, read_rules
 from modsift.sources.tables import read_table
 
@@ -149,8 +150,11 @@ def labelled_corpus_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, df.where(~F.coalesce(ok, F.lit(False)))
 
 
-def read_labelled_corpus(spark, base_dir):
-    kept, _ = labelled_corpus_rows(corpus(spark, base_dir))
+def read_labelled_corpus(spark, base_dir, rejects_path=None):
+    """Rows to train on. The others are written to ``rejects_path``, by default
+    a new folder in the work folder."""
+    kept, rejects = labelled_corpus_rows(corpus(spark, base_dir))
+    rejects.write.parquet(rejects_path or scratch_path(spark, "corpus-rejects"))
     return kept
 
 

@@ -1,14 +1,17 @@
 """Serving jobs: scoring comments with the serving model, the one-off
 backfill from landed pages to the scored topic, and the end-to-end service
-(backfill, then the labelled feed, sentiment counts and offender board
-streaming from the scored topic, each resuming from its checkpoint)."""
+(new pages to the scored topic, then the labelled feed, sentiment counts and
+offender board streaming from it, each resuming from its checkpoint)."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modsift.functions import text as T
+from modsift.functions.lookup import HashedLookup
 from modsift.operators import features as X
 from modsift.operators import models as MD
 from modsift.operators import senses as S
@@ -18,8 +21,8 @@ from modsift.plans.corpus_text import labelled_corpus_rows
 from modsift.session import scratch_path
 from modsift.sources import messages as M
 from modsift.sources import pages as P
-from modsift.sources.rules import read_rules
-from modsift.sources.tables import read_table
+from modsift.sources.rules import RuleSet, read_rules
+from modsift.sources.tables import read_table, table_path
 from modsift.streaming import jobs as streams
 
 # Length of the word-id sequence the serving model reads.
@@ -42,9 +45,8 @@ def encode(df: DataFrame, text_col: str, lookup) -> DataFrame:
         "id_text", id_text(F.col("padded")))
 
 
-# Optimiser iterations of the serving model; on the test tables L-BFGS
-# converges in 25 to 50 iterations with the same held-out scores as 100.
-SERVING_ITERATIONS = 50
+# The optimiser stops when it converges, far below this number of iterations.
+SERVING_ITERATIONS = 1000
 
 
 def fit_serving_model(train: DataFrame) -> MD.CommentClassifier:
@@ -89,30 +91,59 @@ def _serving_model(spark: SparkSession, base_dir: str, lookup, rules) -> MD.Comm
     return fit_serving_model(encode(train, "clean", lookup))
 
 
-def full_clean(df: DataFrame, text_col: str, spark: SparkSession, base_dir: str, rules) -> DataFrame:
+@dataclass
+class ScoringModels:
+    """All that turns comments into scored records: rewrite rules, word ids,
+    abbreviations with the model of their meanings, and the classifier."""
+
+    rules: RuleSet
+    lookup: HashedLookup
+    terms: DataFrame
+    senses: S.SenseModel
+    classifier: MD.CommentClassifier
+
+
+def scoring_models(spark: SparkSession, base_dir: str, folder: str | None = None) -> ScoringModels:
+    """Fit the models on the tables in ``base_dir``. With a ``folder`` they are
+    saved there, and later calls load them instead of fitting again."""
+    rules = read_rules(spark, base_dir)
+    lookup = X.vocabulary_lookup(read_table(spark, base_dir, "word_index"))
+    terms = read_table(spark, base_dir, "ambiguous_terms")
+    saved = streams.batch_ids(spark, f"{folder}/ready") if folder else []
+    if saved:
+        path = f"{folder}/models/batch={max(saved)}"
+        return ScoringModels(rules, lookup, terms, S.SenseModel.load(f"{path}/senses"),
+                             MD.CommentClassifier.load(f"{path}/classifier"))
+    senses = S.fit_sense_model(S.sense_splits(read_table(spark, base_dir, "sense_examples"))[0])
+    models = ScoringModels(rules, lookup, terms, senses, _serving_model(spark, base_dir, lookup, rules))
+    if folder:
+        batch = f"batch={max(streams.batch_ids(spark, f'{folder}/models', finished=False), default=-1) + 1}"
+        models.senses.save(f"{folder}/models/{batch}/senses")
+        models.classifier.save(f"{folder}/models/{batch}/classifier")
+        spark.range(1).write.parquet(f"{folder}/ready/{batch}")          # marks them as complete
+    return models
+
+
+def full_clean(df: DataFrame, text_col: str, models: ScoringModels) -> DataFrame:
     """Cleaning, abbreviation resolution and compound segmentation."""
-    cleaned = df.withColumn("_clean", clean_comment_text(F.col(text_col), rules))
-    model = S.fit_sense_model(S.sense_splits(read_table(spark, base_dir, "sense_examples"))[0])
+    cleaned = df.withColumn("_clean", clean_comment_text(F.col(text_col), models.rules))
     resolved = S.resolve_abbreviations(cleaned.select("comment_id", "_clean"), "comment_id", "_clean",
-                                       read_table(spark, base_dir, "ambiguous_terms"), model)
-    segmented = resolved.select("comment_id", T.segment_words(F.col("text"), rules.compounds).alias("clean_comment"))
+                                       models.terms, models.senses)
+    segmented = resolved.select(
+        "comment_id", T.segment_words(F.col("text"), models.rules.compounds).alias("clean_comment"))
     return df.join(segmented, "comment_id", "left")
 
 
-def backfill_scored_records(spark: SparkSession, base_dir: str, output_dir: str) -> DataFrame:
-    """Landed pages to scored records in the topic layout, written under
-    ``output_dir/scored_messages.parquet``; returns the written table.
+def scored_topic(comments: DataFrame, models: ScoringModels, first_offset: int = 0) -> DataFrame:
+    """Scored records of merged comments in the topic layout.
 
-    Comments are merged by id (last fetch wins), fully normalised, encoded,
-    scored and serialised as JSON values. Records are spread over the topic
-    partitions by video and numbered within each partition by edit time."""
-    rules = read_rules(spark, base_dir)
-    lookup = X.vocabulary_lookup(read_table(spark, base_dir, "word_index"))
-    comments, _ = P.upsert_comments(read_table(spark, base_dir, "comment_pages"))
-    cleaned = full_clean(comments, "comment", spark, base_dir, rules)
+    Comments are fully normalised, encoded, scored and serialised as JSON
+    values. Records are spread over the topic partitions by video and numbered
+    within each partition by edit time, from ``first_offset``."""
+    cleaned = full_clean(comments, "comment", models)
     encoded = encode(cleaned.withColumn("clean_comment", F.coalesce("clean_comment", F.lit(""))),
-                     "clean_comment", lookup)
-    scored = _serving_model(spark, base_dir, lookup, rules).score(encoded, text_col="id_text")
+                     "clean_comment", models.lookup)
+    scored = models.classifier.score(encoded, text_col="id_text")
     value = F.to_json(F.struct(
         F.col("user").alias("author"), F.col("datetime"), F.col("comment").alias("raw_comment"),
         F.col("clean_comment"), F.col("pred").alias("label"),
@@ -123,35 +154,69 @@ def backfill_scored_records(spark: SparkSession, base_dir: str, output_dir: str)
     )
     ranked = global_row_number(keyed, [F.col("partition"), F.col("timestamp").asc_nulls_last(), F.col("comment_id")], "_n")
     first = ranked.groupBy("partition").agg(F.min("_n").alias("_first"))
-    topic = ranked.join(F.broadcast(first), "partition").select(
+    return ranked.join(F.broadcast(first), "partition").select(
         F.lit(None).cast("binary").alias("key"), F.encode(F.col("json"), "UTF-8").alias("value"),
         F.lit(SCORED_TOPIC).alias("topic"), "partition",
-        (F.col("_n") - F.col("_first")).alias("offset"),
+        (F.col("_n") - F.col("_first") + first_offset).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
     )
-    path = f"{output_dir}/scored_messages.parquet"
-    topic.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
 
 def backfill_comment_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    written = backfill_scored_records(spark, base_dir, scratch_path(spark, "backfill"))
-    return written.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
-
-
-def moderation_service(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill the scored topic, then run the labelled feed, sentiment counts
-    and offender board over it as checkpointed streams; returns the final
-    sentiment counts."""
-    root = scratch_path(spark, "service")
-    backfill_scored_records(spark, base_dir, root)
-    feed = streams.StreamPaths(f"{root}/feed/out", f"{root}/feed/checkpoint")
-    counts = streams.StreamPaths(f"{root}/counts/out", f"{root}/counts/checkpoint")
-    board = streams.StreamPaths(f"{root}/board/out", f"{root}/board/checkpoint")
-    streams.start_labelled_feed(streams.read_table_stream(spark, root, "scored_messages"), feed)
-    streams.start_sentiment_counts(streams.read_table_stream(spark, root, "scored_messages"), counts)
-    streams.start_offender_board(streams.read_table_stream(spark, root, "scored_messages"), board)
-    return streams.latest_snapshot(spark, counts.sink("counts"), streams.COUNTS_SCHEMA)
+    """Score all landed comments once and write them in the topic layout."""
+    comments, _ = P.upsert_comments(read_table(spark, base_dir, "comment_pages"))
+    path = scratch_path(spark, "backfill")
+    scored_topic(comments, scoring_models(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path).select(
+        "topic", "partition", "offset", F.col("value").cast("string").alias("value"))
+
+
+# Offsets that each batch of pages can use in a topic partition.
+BATCH_OFFSETS = 1 << 32
+
+
+def start_page_publishing(source: DataFrame, models: ScoringModels, root: str, available_now: bool = True):
+    """Score landed pages as they arrive and append them to the scored topic
+    under ``root``.
+
+    A comment fetched again is published again only if it was edited. A batch
+    that is repeated after a failure gives its records the same offsets, and
+    readers of the topic keep one record for each offset.
+    """
+    published = f"{root}/published"
+    version = F.sha2(F.to_json(F.struct("user", "datetime", "comment")), 256)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        comments = P.upsert_comments(batch)[0].withColumn("version", version)
+        earlier = [i for i in streams.batch_ids(batch.sparkSession, published) if i < batch_id]
+        if earlier:
+            known = batch.sparkSession.read.parquet(*[f"{published}/batch={i}" for i in earlier])
+            comments = comments.join(known, ["comment_id", "version"], "left_anti")
+        topic = scored_topic(comments.drop("version"), models, batch_id * BATCH_OFFSETS)
+        topic.write.mode("append").parquet(table_path(root, "scored_messages"))
+        comments.select("comment_id", "version").write.mode("append").parquet(f"{published}/batch={batch_id}")
+
+    return streams._run(
+        source.writeStream.foreachBatch(publish).option("checkpointLocation", f"{root}/pages/checkpoint"),
+        available_now)
+
+
+def moderation_service(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Score new pages into the scored topic, then bring the labelled feed, the
+    sentiment counts and the offender board up to date; returns the counts.
+
+    Models, topic, outputs and checkpoints live under ``root``. Called again
+    with the same ``root``, the service goes on where it stopped.
+    """
+    root = root or scratch_path(spark, "service")
+    models = scoring_models(spark, base_dir, root)
+    start_page_publishing(streams.read_table_stream(spark, base_dir, "comment_pages"), models, root)
+    paths = {name: streams.StreamPaths(f"{root}/{name}/out", f"{root}/{name}/checkpoint")
+             for name in ("feed", "counts", "board")}
+    for name, start in (("feed", streams.start_labelled_feed), ("counts", streams.start_sentiment_counts),
+                        ("board", streams.start_offender_board)):
+        start(streams.read_table_stream(spark, root, "scored_messages"), paths[name])
+    return streams.latest_snapshot(spark, paths["counts"].sink("counts"), streams.COUNTS_SCHEMA)
 
 
 SCORED_STREAM_SCHEMA = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modsift.operators import reports as R
+from modsift.session import scratch_path
 from modsift.sources import messages as M
 from modsift.sources.tables import read_table
 from modsift.functions.timeparse import parse_event_time
@@ -41,8 +42,11 @@ def label_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.label_sentiment(scored(spark, base_dir))
 
 
-def sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    counts, _ = R.sentiment_counts(scored(spark, base_dir))
+def sentiment_counts(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Records per sentiment. Records without a class label are written to
+    ``rejects_path``, by default a new folder in the work folder."""
+    counts, rejects = R.sentiment_counts(scored(spark, base_dir))
+    rejects.write.parquet(rejects_path or scratch_path(spark, "sentiment-rejects"))
     return counts
 
 

@@ -53,10 +53,10 @@ def comment_rows(pages: DataFrame) -> DataFrame:
 
 
 def ingest_comment_pages(pages: DataFrame, output_path: str | None = None) -> DataFrame:
-    """Flatten landed pages into the comment table; write it when a path is given."""
+    """Flatten landed pages into the comment table; write it when a new path is given."""
     rows = comment_rows(pages)
     if output_path:
-        rows.write.mode("overwrite").parquet(output_path)
+        rows.write.parquet(output_path)
         return rows.sparkSession.read.parquet(output_path)
     return rows
 
@@ -79,40 +79,34 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+# What names one fetch of a page.
+PAGE_KEY = ["page_id", "fetched_at"]
+
+
+def unmerged_pages(pages: DataFrame, merged: DataFrame) -> DataFrame:
+    """The pages whose fetch is not among the ``merged`` page keys."""
+    same = pages["page_id"].eqNullSafe(merged["page_id"]) & pages["fetched_at"].eqNullSafe(merged["fetched_at"])
+    return pages.join(merged, same, "left_anti")
+
+
 def upsert_comments(pages: DataFrame, table: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge pages into a comment table keyed by comment id.
 
-    Returns ``(table, rejects)``: rejects are elements without an id. When an
-    existing ``table`` is given, its rows take part in the choice as earlier
-    fetches, so re-running with the same pages changes nothing and newer
-    fetches replace older rows; fetch counts add up.
+    Returns ``(table, rejects)``: rejects are elements without an id. Rows of an
+    existing ``table`` take part as earlier fetches, and fetch counts add up, so
+    ``pages`` must hold only fetches that are new to it (``unmerged_pages``).
     """
     rows = comment_rows(pages)
     rejects = rows.where(F.col("comment_id").isNull())
     fresh = _latest_versions(rows.where(F.col("comment_id").isNotNull()))
     if table is None:
         return fresh, rejects
-    merged = (
-        table.alias("t")
-        .join(fresh.alias("f"), "comment_id", "full_outer")
-    )
-    newer = (
-        F.col("f.fetched_at").isNotNull()
-        & (F.col("t.fetched_at").isNull()
-           | (F.struct("f.fetched_at", "f.page_id") >= F.struct("t.fetched_at", "t.page_id")))
-    )
-    same_fetch = F.struct("f.fetched_at", "f.page_id") == F.struct("t.fetched_at", "t.page_id")
-    out_cols = [
-        F.when(newer, F.col(f"f.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-        for c in UPSERT_COLUMNS if c != "comment_id"
-    ]
-    count = (
-        F.when(F.col("t.fetch_count").isNull(), F.col("f.fetch_count"))
-        .when(F.col("f.fetch_count").isNull(), F.col("t.fetch_count"))
-        .when(same_fetch, F.col("t.fetch_count"))
-        .otherwise(F.col("t.fetch_count") + F.col("f.fetch_count"))
-    )
-    return merged.select("comment_id", *out_cols, count.alias("fetch_count")), rejects
+    version = F.struct("fetched_at", "page_id", *[
+        c for c in UPSERT_COLUMNS if c not in ("comment_id", "fetched_at", "page_id")])
+    merged = table.unionByName(fresh).groupBy("comment_id").agg(
+        F.max_by(version, F.struct("fetched_at", "page_id")).alias("v"), F.sum("fetch_count").alias("fetch_count"))
+    return merged.select(*[
+        "comment_id" if c == "comment_id" else f"v.{c}" for c in UPSERT_COLUMNS], "fetch_count"), rejects
 
 
 def video_comment_summary(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ overwrites its own folder, and readers take the newest finished snapshot.
 
 Paths: every run gets its own folder under the session's shared work folder
 unless explicit ``output`` and ``checkpoint`` paths are given; passing the
-same paths again resumes the job.
+same paths again resumes the job. Jobs over a topic take a ``horizon`` that
+bounds their state (see ``distinct_stream_records``).
 """
 
 from __future__ import annotations
@@ -106,8 +107,11 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the finished ``batch=<id>`` folders under a snapshot sink."""
+def batch_ids(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
+    """Ids of the ``batch=<id>`` folders under a path, by default only of those
+    that were written to the end."""
+    if not _is_dir(spark, path):
+        return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -115,7 +119,7 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if status.isDirectory() and name.startswith("batch=") and fs.exists(done):
+        if status.isDirectory() and name.startswith("batch=") and (not finished or fs.exists(done)):
             ids.append(int(name.split("=", 1)[1]))
     return ids
 
@@ -123,7 +127,7 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest complete snapshot written by a snapshot sink; only that
     batch's folder is read, however many micro-batches ran before it."""
-    ids = _batch_ids(spark, path) if _is_dir(spark, path) else []
+    ids = batch_ids(spark, path)
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/batch={max(ids)}")
@@ -144,10 +148,11 @@ FEED_SCHEMA = (
 )
 
 
-def start_labelled_feed(source: DataFrame, paths: StreamPaths, available_now: bool = True):
+def start_labelled_feed(source: DataFrame, paths: StreamPaths, available_now: bool = True,
+                        horizon: str | None = None):
     """Decode scored records and append feed rows (typed columns plus the
     JSON message value) to the feed sink; malformed records go to rejects."""
-    decoded = M.decode_scored(distinct_stream_records(source))
+    decoded = M.decode_scored(distinct_stream_records(source, horizon))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -186,10 +191,11 @@ def stream_labelled_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 COUNTS_SCHEMA = "sentiment STRING, count BIGINT"
 
 
-def start_sentiment_counts(source: DataFrame, paths: StreamPaths, available_now: bool = True):
+def start_sentiment_counts(source: DataFrame, paths: StreamPaths, available_now: bool = True,
+                           horizon: str | None = None):
     """All-time counts per class label in checkpointed state, re-emitted whole
     each micro-batch; records without a class label go to rejects."""
-    decoded = M.decode_scored(distinct_stream_records(source))
+    decoded = M.decode_scored(distinct_stream_records(source, horizon))
     counted = decoded.where(~F.col("malformed") & F.col("label").isin(R.CLASS_LABELS))
     rejected = decoded.where(
         F.col("malformed") | F.col("label").isNull() | ~F.col("label").isin(R.CLASS_LABELS)
@@ -229,11 +235,12 @@ def _rank_board(batch: DataFrame) -> DataFrame:
     return ranked.select("user", "most_hate_speech", F.col("rank").cast("int").alias("rank"))
 
 
-def start_offender_board(source: DataFrame, paths: StreamPaths, available_now: bool = True):
+def start_offender_board(source: DataFrame, paths: StreamPaths, available_now: bool = True,
+                         horizon: str | None = None):
     """Running count of offensive or hateful records per user, kept in state;
     each snapshot is ranked (distributed, no single-task window) and written
     to its own sink."""
-    decoded = M.decode_scored(distinct_stream_records(source))
+    decoded = M.decode_scored(distinct_stream_records(source, horizon))
     counts = R.offender_counts(decoded)
     return _run(
         counts.writeStream.outputMode("complete")
@@ -290,11 +297,12 @@ RELAY_SCHEMA = (
 )
 
 
-def start_relay(source: DataFrame, paths: StreamPaths, available_now: bool = True):
+def start_relay(source: DataFrame, paths: StreamPaths, available_now: bool = True,
+                horizon: str | None = None):
     """Route the mixed result topic: feed rows go to the relay table and their
     arrival times to the arrival log; count rows and unknown shapes are kept
     apart in their own table."""
-    records = M.classify_results(distinct_stream_records(source))
+    records = M.classify_results(distinct_stream_records(source, horizon))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -342,11 +350,12 @@ def start_topic_sink(records: DataFrame, servers: str, topic: str, checkpoint: s
 UPDATES_SCHEMA = "user STRING, most_hate_speech BIGINT"
 
 
-def start_offender_updates(source: DataFrame, paths: StreamPaths, available_now: bool = True):
+def start_offender_updates(source: DataFrame, paths: StreamPaths, available_now: bool = True,
+                           horizon: str | None = None):
     """The offender counts in update mode: each micro-batch writes only the
     users whose count changed, under its batch id. Output per batch grows with
     the batch, not with all users ever seen; ranks are computed on read."""
-    decoded = M.decode_scored(distinct_stream_records(source))
+    decoded = M.decode_scored(distinct_stream_records(source, horizon))
     counts = R.offender_counts(decoded)
     return _run(
         counts.writeStream.outputMode("update")
