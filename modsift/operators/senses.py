@@ -86,12 +86,27 @@ def sense_tfidf(merged: DataFrame, k: int = TFIDF_TERMS) -> DataFrame:
 
 def tfidf_with_vocabulary(merged: DataFrame, k: int = TFIDF_TERMS) -> tuple[DataFrame, DataFrame]:
     """The TF-IDF weights and the vocabulary (term, term_index, idf) they use."""
+    by_context, vocab = context_weights(merged, k)
+    contexts = merged.select("cmt").distinct().withColumn("cmt_key", context_key(F.col("cmt")))
+    return contexts.join(by_context, "cmt_key").select("cmt", "term", "term_index", "weight"), vocab
+
+
+def context_key(cmt: Column) -> Column:
+    """A short name for a context, so that its text isn't shuffled with every word."""
+    return F.unhex(F.md5(cmt.cast("binary")))
+
+
+def context_weights(merged: DataFrame, k: int = TFIDF_TERMS) -> tuple[DataFrame, DataFrame]:
+    """TF-IDF weights by ``context_key``, and the vocabulary they use."""
     n = merged.count()
-    per_doc = (
-        merged.select(*EXAMPLE_KEY, F.explode(context_terms(F.col("cmt"))).alias("term"))
-        .groupBy(*EXAMPLE_KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
-    )
-    stats = per_doc.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
+    found = context_terms(F.col("cmt"))
+    # Every occurrence counts for the total, the first in a row for the number of rows.
+    counted = F.concat(
+        F.transform(found, lambda t: F.struct(t.alias("term"), F.lit(1).alias("total"), F.lit(0).alias("df"))),
+        F.transform(F.array_distinct(found),
+                    lambda t: F.struct(t.alias("term"), F.lit(0).alias("total"), F.lit(1).alias("df"))))
+    stats = merged.select(F.inline(counted)).groupBy("term").agg(
+        F.sum("total").alias("total"), F.sum("df").alias("df"))
     top = stats.orderBy(F.col("total").desc(), F.col("term")).limit(k)
     vocab = top.select(
         "term", "df",
@@ -99,15 +114,15 @@ def tfidf_with_vocabulary(merged: DataFrame, k: int = TFIDF_TERMS) -> tuple[Data
     )
     idf = F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("df"))) + 1.0
     vocab = vocab.select("term", "term_index", idf.alias("idf"))
-    contexts = merged.select("cmt").distinct()
-    tf = (
-        contexts.select("cmt", F.explode(context_terms(F.col("cmt"))).alias("term"))
-        .groupBy("cmt", "term").agg(F.count(F.lit(1)).alias("tf"))
+    words = merged.select("cmt").distinct().select(
+        context_key(F.col("cmt")).alias("cmt_key"), F.explode(found).alias("term"))
+    weighted = (
+        words.join(F.broadcast(vocab), "term")                 # k rows at most
+        .groupBy("cmt_key", "term", "term_index", "idf").agg(F.count(F.lit(1)).alias("tf"))
+        .withColumn("raw", F.col("tf") * F.col("idf"))
     )
-    weighted = tf.join(F.broadcast(vocab), "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("cmt")))
-    weights = weighted.select("cmt", "term", "term_index", (F.col("raw") / norm).alias("weight"))
-    return weights, vocab
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("cmt_key")))
+    return weighted.select("cmt_key", "term", "term_index", (F.col("raw") / norm).alias("weight")), vocab
 
 
 def sense_features(merged: DataFrame, examples: DataFrame, terms: DataFrame) -> DataFrame:
@@ -115,12 +130,13 @@ def sense_features(merged: DataFrame, examples: DataFrame, terms: DataFrame) ->
     merged = merged.persist()
     vocab = term_vocabulary(examples)
     w = vocab.count()
-    tfidf, terms_vocab = tfidf_with_vocabulary(merged)
+    weights, terms_vocab = context_weights(merged)
     v = terms_vocab.count()
-    per_cmt = tfidf.groupBy("cmt").agg(
+    per_cmt = weights.groupBy("cmt_key").agg(
         F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("entries")
     )
-    rows = span_mask(merged).join(F.broadcast(vocab), "abb", "left").join(per_cmt, "cmt", "left")
+    rows = span_mask(merged).join(F.broadcast(vocab), "abb", "left").withColumn(
+        "cmt_key", context_key(F.col("cmt"))).join(per_cmt, "cmt_key", "left")
     entries = F.coalesce(F.col("entries"), F.array().cast("array<struct<term_index:int,weight:double>>"))
     one_hot_idx = F.when(F.col("term_index").isNotNull(), F.array(F.col("term_index"))).otherwise(F.array().cast("array<int>"))
     one_hot_val = F.when(F.col("term_index").isNotNull(), F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>"))

@@ -59,23 +59,27 @@ def score_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, encode, pad and score every well-formed scored record.
 
     The serving model is fitted on the records' published class labels (a
-    hash of the record key holds out a fifth of them, marked ``held_out``) and
-    then labels every record; ``published_label`` is kept for comparison.
+    hash of the record key holds out a fifth of them, marked ``held_out``; the
+    classifier bounds the sample it takes of the others) and then labels every
+    record in one pass; ``published_label`` is kept for comparison.
     Every step after fitting is row-wise, so the same scoring runs on a stream.
     """
     rules = read_rules(spark, base_dir)
     lookup = X.vocabulary_lookup(read_table(spark, base_dir, "word_index"))
     records = M.well_formed(M.scored_records(read_table(spark, base_dir, "scored_messages")))
+    held_out = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(5)) == 0
     cleaned = records.select(
         "partition", "offset", F.col("label").alias("published_label"),
         clean_comment_text(F.coalesce(F.col("raw_comment"), F.lit("")), rules).alias("clean_comment"),
-        (F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(5)) == 0).alias("held_out"),
+        held_out.alias("held_out"),
     )
-    encoded = encode(cleaned, "clean_comment", lookup).persist()
-    train = encoded.where(~F.col("held_out") & F.col("published_label").isin(0, 1, 2)).withColumn(
-        "label_id", F.col("published_label"))
-    model = fit_serving_model(train)
-    scored = model.score(encoded, text_col="id_text")
+    labelled = records.select(
+        "topic", "partition", "offset", "raw_comment", F.col("label").alias("label_id")).where(
+        F.col("label_id").isin(0, 1, 2) & ~held_out)
+    train = MD.training_sample(labelled).withColumn(
+        "clean_comment", clean_comment_text(F.coalesce(F.col("raw_comment"), F.lit("")), rules))
+    model = fit_serving_model(encode(train, "clean_comment", lookup))
+    scored = model.score(encode(cleaned, "clean_comment", lookup), text_col="id_text")
     return scored.select(
         "partition", "offset", "clean_comment", "padded", "scores",
         F.col("pred").alias("label"), "published_label", "held_out",
