@@ -18,9 +18,11 @@ that repeat a doc_id share its component; a row without doc_id is always kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ SHINGLE = 5
 PERCENT = 85
 TREES, LEVELS = 8, 3
 NODE_SHINGLES = 1_000_000          # shingles that one task compares at a time
+MANY = 16                          # candidates that are compared one by one
 
 TO_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -68,14 +71,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(xxhash.xxh3_128_digest(found.tobytes()))
             signatures.append(minima(found) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-             pa.array(signatures, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "minima"])
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+             pa.array(signatures, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_key", "minima"])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Size, digest and minima of each document's shingle set."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signatures, "doc_id BIGINT, n_shingles BIGINT, set_key BINARY, minima ARRAY<BIGINT>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        _signatures, "doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, set_key BINARY, minima ARRAY<BIGINT>")
 
 
 def chosen_nodes(sets: DataFrame) -> DataFrame:
@@ -114,25 +117,51 @@ def chosen_nodes(sets: DataFrame) -> DataFrame:
     return nodes
 
 
+class Overlaps:
+    """Counts shingles that a set shares with each of many others."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.ends = np.cumsum([0, *map(len, sets)])
+        owner = np.repeat(np.arange(len(sets)), np.diff(self.ends))
+        _, self.code, self.holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.owners = owner[np.argsort(self.code, kind="stable")]
+        self.starts = np.cumsum(self.holders) - self.holders
+
+    def shared(self, k: int) -> np.ndarray:
+        codes = self.code[self.ends[k]:self.ends[k + 1]]
+        codes = codes[self.holders[codes] > 1]
+        counts = self.holders[codes]
+        places = np.arange(counts.sum()) + np.repeat(self.starts[codes] - np.cumsum(counts) + counts, counts)
+        return np.bincount(self.owners[places], minlength=len(self.ends) - 1)
+
+
 def linked(members: pa.Table) -> pa.Table:
     """Links that connect every group of similar documents in one node.
 
     Each document is compared with all others of the node, except those that
-    earlier links already connect it to.
+    earlier links already connect it to. The minima rule out most pairs, and the
+    full shingle sets decide on the rest. Sets are made when first needed; a
+    document with many candidates is compared with all of them at once.
     """
     ids, first = np.unique(members["doc_id"].to_numpy(), return_index=True)
-    sets = [shingle_set(members["text"][int(i)].as_py()) for i in first]
-    marks, sizes = np.array([minima(s) for s in sets]), np.array([len(s) for s in sets])
+    marks = pc.list_flatten(members["minima"]).to_numpy().reshape(-1, len(SALTS))[first].T.copy()
+    sizes, texts = members["n_shingles"].to_numpy()[first], members["text"]
     group, links = np.arange(len(ids)), []
+    shingles = cache(lambda k: shingle_set(texts[int(first[k])].as_py()))
+    overlaps = cache(lambda: Overlaps([shingles(k) for k in range(len(ids))]))
+
     for a in range(len(ids)):
-        near = ((marks == marks[a]).sum(axis=1) >= LEAST_EQUAL) & (group != group[a]) & (
-            100 * np.minimum(sizes, sizes[a]) >= PERCENT * np.maximum(sizes, sizes[a]))
-        for b in np.flatnonzero(near):
-            if group[b] == group[a]:
-                continue
-            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            if 100 * common >= PERCENT * (sizes[a] + sizes[b] - common):
-                links.append((ids[max(a, b)], ids[min(a, b)]))
+        others = a + 1 + np.flatnonzero((group[a + 1:] != group[a]) & (
+            100 * np.minimum(sizes[a + 1:], sizes[a]) >= PERCENT * np.maximum(sizes[a + 1:], sizes[a])))
+        others = others[(marks[:, others] == marks[:, a, None]).sum(axis=0) >= LEAST_EQUAL]
+        if len(others) > MANY:
+            common = overlaps().shared(a)[others]
+        else:
+            common = np.array([len(np.intersect1d(shingles(a), shingles(b), assume_unique=True))
+                               for b in others.tolist()], np.int64)
+        for b in others[100 * common >= PERCENT * (sizes[a] + sizes[others] - common)].tolist():
+            if group[b] != group[a]:
+                links.append((ids[b], ids[a]))
                 group[group == group[b]] = group[a]
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
                      "b": pa.array([x for _, x in links], pa.int64())})
@@ -163,17 +192,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of every document: doc_id, n_shingles, component_id, kept."""
     signed = stored(signatures(docs), "shingle-signatures")
     sets = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("minima").alias("minima"))
+        F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"),
+        F.first("minima").alias("minima")).select("set_key", "least.*", "n_shingles", "minima")
     nodes = stored(chosen_nodes(sets), "compared-nodes")
-    texts = (docs.select(F.col("doc_id").cast("long"), "text")
+    texts = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
              .join(nodes.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).hint("merge"), "doc_id")
-             .select("doc_id", "text", F.explode("nodes").alias("node")))
+             .join(sets.select("doc_id", "text_key", "n_shingles", "minima").hint("merge"), ["doc_id", "text_key"])
+             .select("doc_id", "text", "n_shingles", "minima", F.explode("nodes").alias("node")))
     links = texts.groupBy("node").applyInArrow(linked, "a BIGINT, b BIGINT")
     joined = sets.select("set_key", F.col("doc_id").alias("first")).join(
         components(links).withColumnRenamed("doc_id", "first"), "first", "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
-    found = signed.drop("minima").join(joined, "set_key", "left")
+    found = signed.drop("minima", "text_key").join(joined, "set_key", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", F.when(
         F.col("doc_id").isNotNull(), component).alias("component_id")).withColumn(

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from modsift.llm import near_duplicates
@@ -39,8 +40,9 @@ def near_copies(seed, count=30):
     return rows
 
 
-@pytest.mark.parametrize("room", [1_000_000, 150])
-def test_groups_match_all_pairs(documents, monkeypatch, room):
+@pytest.mark.parametrize("room, many", [(1_000_000, 16), (1_000_000, 0), (150, 16)])
+def test_groups_match_all_pairs(documents, monkeypatch, room, many):
+    monkeypatch.setattr(near_duplicates, "MANY", many)               # 0 compares all candidates at once
     monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", room)      # small rooms split nodes into blocks
     rows = near_copies(room)
     rows.append(rows[-1])
@@ -48,6 +50,16 @@ def test_groups_match_all_pairs(documents, monkeypatch, room):
     assert sorted(map(tuple, got), key=repr) == plain_groups(rows)
 
 
+def test_shared_shingles_are_counted():
+    rng = random.Random(4)
+    sets = [np.unique(np.array([rng.randrange(40) for _ in range(rng.randrange(1, 30))], np.uint64)) for _ in range(25)]
+    overlaps = near_duplicates.Overlaps(sets)
+    for k, own in enumerate(sets):
+        shared = overlaps.shared(k).tolist()
+        expected = [len(set(own.tolist()) & set(other.tolist())) for other in sets]
+        assert all(got == want for j, (got, want) in enumerate(zip(shared, expected)) if j != k)
+
+
 def test_one_of_each_group_stays(documents):
     rows = near_copies(1, 8)
     docs = documents(rows)
