@@ -6,6 +6,8 @@ long hexadecimal strings. On top, any long string near a word such as "key" or
 identifiers compresses the surrounding text with and without the string. Names,
 paths and placeholders repeat their surroundings or the identifiers and add few
 bytes; random strings add nearly their own length and are reported as ``novel``.
+Such a span runs to the string's true end, and on over parts joined by dots and
+over directly following lines of the same kind, as in tokens and key files.
 
 Spans count code points, end exclusive. Null and empty texts hold nothing.
 """
@@ -37,7 +39,13 @@ CUE = re.compile(rf"(?<![a-z])({'|'.join(CUE_WORDS)})(?![a-z])", re.IGNORECASE |
 REACH = 48                  # code points after the cue in which a string may start
 AROUND = 512                # code points of context on either side
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+PIECE = 64                  # long strings are weighed in pieces of so many code points
 MIN_BITS = 6.0              # added bits for each character
+KEY_FILE = re.compile(r"BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----(?:\s|\\[rn])*")
+RUN = re.compile(r"[A-Za-z0-9+/_=-]*")
+PART = re.compile(r"\.[A-Za-z0-9+/_=-]+")
+LINE = re.compile(r"""(?:\r?\n|(?:\\r)?\\n)[\x20\t]*(?!-----)([A-Za-z0-9+/_=-]+)(?=[\x20\t]*(?:[\r\n\\"']|\Z))""")
+LAST_LINE = re.compile(r"(?:\s|\\[rn])*-----END")
 
 # Common names in code and configuration.
 IDENTIFIERS = """
@@ -70,11 +78,37 @@ def _compressed_size(text: str) -> int:
     return len(_compressor.compress(text.encode("utf-8", "surrogatepass")))
 
 
-def added_bits(text: str, start: int, end: int) -> float:
-    """Compressed bits that text[start:end] adds to its surroundings, per character."""
-    before, after = text[max(0, start - AROUND):start], text[end:end + AROUND]
-    added = _compressed_size(before + after + text[start:end]) - _compressed_size(before + after)
-    return 8 * added / (end - start)
+def added_bits(string: str, around: str) -> float:
+    """Compressed bits that a string adds to its surroundings, per character."""
+    return 8 * (_compressed_size(around + string) - _compressed_size(around)) / len(string)
+
+
+def _mixed(string: str) -> bool:
+    return bool(re.search("[0-9]", string) and re.search("[A-Za-z]", string))
+
+
+def _is_novel(text: str, start: int, end: int, upto: int, whole: int) -> bool:
+    """Whether the string, or a piece of a long one that begins before ``upto``, is random.
+
+    Its surroundings leave out what follows of the same secret, up to ``whole``.
+    """
+    around = text[max(0, start - AROUND):start] + text[whole:whole + AROUND]
+    pieces = [text[start:end]] if end - start <= AROUND else (
+        text[(low := min(at, end - PIECE)):low + PIECE] for at in range(start, upto, PIECE))
+    return any(_mixed(piece) and added_bits(piece, around) >= MIN_BITS for piece in pieces)
+
+
+def _whole(text: str, start: int, end: int) -> int:
+    """Where a secret ends that goes on after dots or on the next lines."""
+    while part := PART.match(text, end):
+        end = part.end()
+    width = end - start
+    while line := LINE.match(text, end):
+        string = line[1]
+        if len(string) > width or not (_mixed(string) or string.endswith("=") or LAST_LINE.match(text, line.end())):
+            break
+        end, width = line.end(1), len(string)
+    return end
 
 
 def scan(text: str | None) -> list[dict]:
@@ -88,19 +122,32 @@ def scan(text: str | None) -> list[dict]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken, seen = list(found), set()
+    taken = list(found)
     if any(word in lower for word in CUE_WORDS):
+        keys = {m.end() for m in KEY_FILE.finditer(text)} if "PRIVATE KEY-----" in text else ()
+        seen, done = set(), 0                          # done: where the last novel span ends
+        run_end = whole = 0                            # of the latest string, and of what goes on from it
         for cue in CUE.finditer(text):
-            for m in STRING.finditer(text, cue.end(), cue.end() + REACH + AROUND):
-                start, end = m.span()
-                if start > cue.end() + REACH:
+            at, last = cue.end(), cue.end() + REACH
+            while m := STRING.search(text, max(at, done), last + 16):
+                start = m.start()
+                if start > last:
                     break
-                if start in seen or any(a < end and start < b for a, _, b in taken):
+                fresh = start >= run_end               # else an earlier cue has weighed the later pieces
+                if fresh:
+                    run_end = RUN.match(text, start).end()
+                    if run_end > whole:
+                        whole = _whole(text, start, run_end)
+                at = end = run_end
+                if start in seen:
                     continue
                 seen.add(start)
-                mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                if mixed and added_bits(text, start, end) >= MIN_BITS:
-                    found.append((start, 3, end))
+                upto = end if fresh else min(end, start + AROUND)
+                if start in keys or _is_novel(text, start, end, upto, whole):
+                    covered = max((b for a, _, b in taken if a < end and start < b), default=start)
+                    if covered == start or whole > max(end, covered):
+                        found.append((covered, 3, whole))
+                    done = whole
     return [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(found)]
 
 

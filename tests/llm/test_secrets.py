@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 from modsift.llm import secrets
 
@@ -40,3 +41,22 @@ def test_novel_strings_and_masks(documents):
     assert got == [(1, "login bearer [SECRET] rest"), rows[1], (3, None), (4, ""),
                    (5, "😀 [SECRET], then [SECRET]"), rows[5]]
     assert secrets.mask_secrets(documents([])).collect() == []
+
+
+def test_long_secrets_are_found_to_their_end():
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choices(string.ascii_letters + string.digits + "+/", k=n))
+    lines = "\n".join([*(some(64) for _ in range(24)), some(20) + "=="])
+    cases = [("login bearer ", some(2000), " and more text"), ("auth ", ".".join(some(n) for n in (36, 700, 43)), " rest"),
+             ("-----BEGIN PRIVATE KEY-----\n", lines, "\n-----END PRIVATE KEY-----\nplain text"),
+             ('{"key": "-----BEGIN PRIVATE KEY-----\\', "n" + lines.replace("\n", "\\n"), '\\n-----END PRIVATE KEY-----"}'),
+             ("bearer ", some(40), "\nreturn\n")]
+    for before, secret, after in cases:
+        found = secrets.scan(before + secret + after)
+        hidden = {i for s in found for i in range(s["start"], s["end"])}
+        wanted = set(range(len(before), len(before) + len(secret)))
+        assert len(wanted - hidden) <= 1 and not hidden - wanted, (before, found)
+
+
+def test_long_strings_of_names_stay_and_take_linear_time():
+    assert secrets.scan("key-" * 20_000) == []
