@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from modsift.llm import decontamination, near_duplicates, packing, quality, secrets
 from modsift.llm.common import read_documents, stored
 
+NEAR_PERCENT = 80        # share of equal word shingles from which one of two documents goes
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_good_documents(spark, docs)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_duplicates.keep_one_of_each(docs)
+    return near_duplicates.keep_one_of_each(docs, NEAR_PERCENT)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

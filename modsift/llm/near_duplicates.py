@@ -2,13 +2,14 @@
 
 A document's set holds its distinct 5-word shingles. Documents with equal sets
 are joined first and represented by the smallest doc_id. The others walk down
-TREES independent trees: at each level a document follows the branch of its
+independent trees: at each level a document follows the branch of its
 smallest shingle under a new hash, so two documents take the same branch with a
 probability equal to their Jaccard similarity. Small nodes are compared
 exhaustively on the full sets; a node that is too large for one task branches
 again, and one still too large after LEVELS levels is compared in pairs of
-blocks, so no document is left out. A pair at the threshold of 0.85 is missed
-by all trees with a probability of about 0.15 ** TREES, one in four million.
+blocks, so no document is left out. There are as many trees as the threshold
+needs: a pair at it is missed by all with a probability of one in three million
+at most, at 0.85 by 8 trees and at 0.80 by 10.
 
 Links are joined into components by star contraction on tables in the shared
 folder. Null texts and texts without words have empty sets and no links. Rows
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +33,31 @@ from modsift.llm.common import LOWER, UPPER, read_documents, stored
 
 SHINGLE = 5
 PERCENT = 85
-TREES, LEVELS = 8, 3
+LEVELS = 3
+MISSED = 3e-7                      # chance that all trees miss a pair at the threshold
+RULED_OUT = 1e-8                   # chance that such a pair has too few equal minima
 NODE_SHINGLES = 1_000_000          # shingles that one task compares at a time
 MANY = 16                          # candidates that are compared one by one
 
 TO_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-SALTS = np.random.default_rng(7).integers(1, 2 ** 63, TREES * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-LEAST_EQUAL = 8                    # of the 24 minima; a pair at 0.85 has fewer once in ten million
+
+
+def trees_for(percent: int) -> int:
+    return ceil(log(MISSED) / log(1 - percent / 100))
+
+
+def least_equal(percent: int) -> int:
+    """How many minima of a pair at the threshold are equal, but for a chance of RULED_OUT."""
+    n, p, below, k = trees_for(percent) * LEVELS, percent / 100, 0.0, 0
+    while (below := below + comb(n, k) * p ** k * (1 - p) ** (n - k)) <= RULED_OUT:
+        k += 1
+    return k
+
+
+@cache
+def salts(count: int) -> np.ndarray:
+    return np.random.default_rng(7).integers(1, 2 ** 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -56,36 +75,35 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, count: int) -> np.ndarray:
     """The smallest hash of the set under each of the trees' functions."""
     mixed = shingles ^ (shingles >> np.uint64(32))
-    return np.array([(mixed * salt).min() for salt in SALTS], np.uint64).view(np.int64)
+    return np.array([(mixed * salt).min() for salt in salts(count)], np.uint64).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, keys, signatures = [], [], []
-        for text in batch.column(1):
-            found = shingle_set(text.as_py())
-            sizes.append(len(found))
-            keys.append(xxhash.xxh3_128_digest(found.tobytes()))
-            signatures.append(minima(found) if len(found) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-             pa.array(signatures, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_key", "minima"])
-
-
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, trees: int) -> DataFrame:
     """Size, digest and minima of each document's shingle set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, signed = [], [], []
+            for text in batch.column(1):
+                found = shingle_set(text.as_py())
+                sizes.append(len(found))
+                keys.append(xxhash.xxh3_128_digest(found.tobytes()))
+                signed.append(minima(found, trees * LEVELS) if len(found) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(signed, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_key", "minima"])
+
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        _signatures, "doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, set_key BINARY, minima ARRAY<BIGINT>")
+        run, "doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, set_key BINARY, minima ARRAY<BIGINT>")
 
 
-def chosen_nodes(sets: DataFrame) -> DataFrame:
+def chosen_nodes(sets: DataFrame, trees: int) -> DataFrame:
     """Tree nodes (node, doc_id) that hold two or more distinct sets each."""
     branch = F.explode(F.array(*[
-        F.struct(F.lit(t).alias("tree"), *[F.col("minima")[t + level * TREES].alias(f"step{level}")
-                                           for level in range(LEVELS)]) for t in range(TREES)]))
+        F.struct(F.lit(t).alias("tree"), *[F.col("minima")[t + level * trees].alias(f"step{level}")
+                                           for level in range(LEVELS)]) for t in range(trees)]))
     members = sets.select("doc_id", "n_shingles", branch.alias("b")).select(
         "doc_id", "n_shingles", "b.*", F.xxhash64("b.tree", "b.step0").alias("node"))
     small, large = [], members
@@ -135,7 +153,7 @@ class Overlaps:
         return np.bincount(self.owners[places], minlength=len(self.ends) - 1)
 
 
-def linked(members: pa.Table) -> pa.Table:
+def linked(members: pa.Table, percent: int) -> pa.Table:
     """Links that connect every group of similar documents in one node.
 
     Each document is compared with all others of the node, except those that
@@ -144,22 +162,22 @@ def linked(members: pa.Table) -> pa.Table:
     document with many candidates is compared with all of them at once.
     """
     ids, first = np.unique(members["doc_id"].to_numpy(), return_index=True)
-    marks = pc.list_flatten(members["minima"]).to_numpy().reshape(-1, len(SALTS))[first].T.copy()
+    marks = pc.list_flatten(members["minima"]).to_numpy().reshape(len(members), -1)[first].T.copy()
     sizes, texts = members["n_shingles"].to_numpy()[first], members["text"]
-    group, links = np.arange(len(ids)), []
+    group, links, least = np.arange(len(ids)), [], least_equal(percent)
     shingles = cache(lambda k: shingle_set(texts[int(first[k])].as_py()))
     overlaps = cache(lambda: Overlaps([shingles(k) for k in range(len(ids))]))
 
     for a in range(len(ids)):
         others = a + 1 + np.flatnonzero((group[a + 1:] != group[a]) & (
-            100 * np.minimum(sizes[a + 1:], sizes[a]) >= PERCENT * np.maximum(sizes[a + 1:], sizes[a])))
-        others = others[(marks[:, others] == marks[:, a, None]).sum(axis=0) >= LEAST_EQUAL]
+            100 * np.minimum(sizes[a + 1:], sizes[a]) >= percent * np.maximum(sizes[a + 1:], sizes[a])))
+        others = others[(marks[:, others] == marks[:, a, None]).sum(axis=0) >= least]
         if len(others) > MANY:
             common = overlaps().shared(a)[others]
         else:
             common = np.array([len(np.intersect1d(shingles(a), shingles(b), assume_unique=True))
                                for b in others.tolist()], np.int64)
-        for b in others[100 * common >= PERCENT * (sizes[a] + sizes[others] - common)].tolist():
+        for b in others[100 * common >= percent * (sizes[a] + sizes[others] - common)].tolist():
             if group[b] != group[a]:
                 links.append((ids[b], ids[a]))
                 group[group == group[b]] = group[a]
@@ -188,18 +206,22 @@ def components(links: DataFrame) -> DataFrame:
         before, edges = now, stored(star(star(edges, False), True), "links")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Component of every document: doc_id, n_shingles, component_id, kept."""
-    signed = stored(signatures(docs), "shingle-signatures")
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Component of every document: doc_id, n_shingles, component_id, kept.
+
+    Documents are linked from a Jaccard similarity of ``percent`` hundredths on.
+    """
+    trees = trees_for(percent)
+    signed = stored(signatures(docs, trees), "shingle-signatures")
     sets = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"),
         F.first("minima").alias("minima")).select("set_key", "least.*", "n_shingles", "minima")
-    nodes = stored(chosen_nodes(sets), "compared-nodes")
+    nodes = stored(chosen_nodes(sets, trees), "compared-nodes")
     texts = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
              .join(nodes.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).hint("merge"), "doc_id")
              .join(sets.select("doc_id", "text_key", "n_shingles", "minima").hint("merge"), ["doc_id", "text_key"])
              .select("doc_id", "text", "n_shingles", "minima", F.explode("nodes").alias("node")))
-    links = texts.groupBy("node").applyInArrow(linked, "a BIGINT, b BIGINT")
+    links = texts.groupBy("node").applyInArrow(lambda members: linked(members, percent), "a BIGINT, b BIGINT")
     joined = sets.select("set_key", F.col("doc_id").alias("first")).join(
         components(links).withColumnRenamed("doc_id", "first"), "first", "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
@@ -215,7 +237,7 @@ def duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, base_dir))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near copies, with its columns unchanged."""
-    gone = stored(near_duplicates(docs).filter("NOT kept").select("doc_id").distinct(), "near-copies")
+    gone = stored(near_duplicates(docs, percent).filter("NOT kept").select("doc_id").distinct(), "near-copies")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

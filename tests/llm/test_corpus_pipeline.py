@@ -27,3 +27,11 @@ def test_stages_from_documents_to_sequences(spark, documents, tokenizer_file):
     texts = {i: tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for i, ids in found.items()}
     assert {i: texts[i] for i in clean} == clean
     assert texts[34].endswith(" [SECRET]") and "madeup123" not in texts[34]
+
+
+def test_copies_from_four_fifths_on_are_removed(spark, documents):
+    words = [f"word{k}" for k in range(104)]                       # 100 shingles
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-18])),      # 82 of 100 are shared
+            (3, " ".join(f"other{k}" for k in range(104))), (4, " ".join(f"other{k}" for k in range(82)))]    # 78
+    kept = corpus_pipeline.near_duplicate_removal(spark, documents(rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
