@@ -104,13 +104,13 @@ def chosen_nodes(sets: DataFrame, trees: int) -> DataFrame:
     branch = F.explode(F.array(*[
         F.struct(F.lit(t).alias("tree"), *[F.col("minima")[t + level * trees].alias(f"step{level}")
                                            for level in range(LEVELS)]) for t in range(trees)]))
-    members = sets.select("doc_id", "n_shingles", branch.alias("b")).select(
-        "doc_id", "n_shingles", "b.*", F.xxhash64("b.tree", "b.step0").alias("node"))
+    members = sets.select("doc_id", "text_key", "n_shingles", branch.alias("b")).select(
+        "doc_id", "text_key", "n_shingles", "b.*", F.xxhash64("b.tree", "b.step0").alias("node"))
     small, large = [], members
     for level in range(LEVELS):
         totals = large.groupBy("node").agg(
             F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("who")).filter("members > 1")
+            F.bit_xor(F.xxhash64("doc_id", "text_key")).alias("who")).filter("members > 1")
         sized = stored(large.join(totals, "node"), "tree-nodes")
         fits = sized.filter(F.col("shingles") <= NODE_SHINGLES)
         # Trees that gather the same documents need one comparison.
@@ -120,7 +120,7 @@ def chosen_nodes(sets: DataFrame, trees: int) -> DataFrame:
         if large.isEmpty():
             break
         if level + 1 < LEVELS:
-            large = large.select("doc_id", "n_shingles", "tree", *[f"step{k}" for k in range(LEVELS)],
+            large = large.select("doc_id", "text_key", "n_shingles", "tree", *[f"step{k}" for k in range(LEVELS)],
                                  F.xxhash64("node", f"step{level + 1}").alias("node"))
     else:
         half = F.ceil(2 * F.col("shingles") / NODE_SHINGLES)          # blocks of half a task's load
@@ -157,14 +157,18 @@ def linked(members: pa.Table, percent: int) -> pa.Table:
     """Links that connect every group of similar documents in one node.
 
     Each document is compared with all others of the node, except those that
-    earlier links already connect it to. The minima rule out most pairs, and the
-    full shingle sets decide on the rest. Sets are made when first needed; a
-    document with many candidates is compared with all of them at once.
+    earlier links already connect it to. Texts of one doc_id are connected from
+    the start. The minima rule out most pairs, and the full shingle sets decide
+    on the rest. Sets are made when first needed; a document with many
+    candidates is compared with all of them at once.
     """
-    ids, first = np.unique(members["doc_id"].to_numpy(), return_index=True)
+    ids, keys = members["doc_id"].to_numpy(), members["text_key"].to_numpy()
+    first = np.lexsort((keys, ids))
+    first = first[np.r_[True, (np.diff(ids[first]) != 0) | (np.diff(keys[first]) != 0)]]
+    ids = ids[first]
     marks = pc.list_flatten(members["minima"]).to_numpy().reshape(len(members), -1)[first].T.copy()
     sizes, texts = members["n_shingles"].to_numpy()[first], members["text"]
-    group, links, least = np.arange(len(ids)), [], least_equal(percent)
+    group, links, least = np.unique(ids, return_inverse=True)[1], [], least_equal(percent)
     shingles = cache(lambda k: shingle_set(texts[int(first[k])].as_py()))
     overlaps = cache(lambda: Overlaps([shingles(k) for k in range(len(ids))]))
 
@@ -220,7 +224,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
              .join(nodes.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).hint("merge"), "doc_id")
              .join(sets.select("doc_id", "text_key", "n_shingles", "minima").hint("merge"), ["doc_id", "text_key"])
-             .select("doc_id", "text", "n_shingles", "minima", F.explode("nodes").alias("node")))
+             .select("doc_id", "text_key", "text", "n_shingles", "minima", F.explode("nodes").alias("node")))
     links = texts.groupBy("node").applyInArrow(lambda members: linked(members, percent), "a BIGINT, b BIGINT")
     joined = sets.select("set_key", F.col("doc_id").alias("first")).join(
         components(links).withColumnRenamed("doc_id", "first"), "first", "left").select(

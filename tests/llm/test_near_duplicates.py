@@ -68,3 +68,16 @@ def test_one_of_each_group_stays(documents):
     assert sorted(map(repr, (r.doc_id for r in kept.collect()))) == sorted(
         repr(i) for i, _, _, keep in plain_groups(rows) if keep)
     assert near_duplicates.near_duplicates(documents([])).collect() == []
+
+
+def test_copies_of_each_text_of_a_doc_id_are_linked(documents):
+    texts = [" ".join(f"{name}{k}" for k in range(100)) for name in ("one", "two")]
+    rows = [(5, texts[0]), (5, texts[1]), (6, texts[0] + " more"), (7, texts[1] + " more")]
+    # In one task, whichever text comes first.
+    for order in (rows, rows[::-1]):
+        signed = near_duplicates.signatures(documents(order), 8).drop("set_key").toArrow()
+        members = signed.append_column("text", [[text for _, text in order]])
+        links = near_duplicates.linked(members, 85).to_pylist()
+        assert {frozenset(link.values()) for link in links} == {frozenset((5, 6)), frozenset((5, 7))}
+    got = near_duplicates.near_duplicates(documents(rows)).collect()
+    assert {r.component_id for r in got} == {5}
