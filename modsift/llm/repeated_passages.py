@@ -8,11 +8,11 @@ a smaller doc_id. Finding such strings takes three passes:
    one, so a text has about one anchor for 18 bytes. Anchors that occur in two
    or more documents are found by one shuffle of hashes.
 2. Only the stretches around such anchors travel, grouped by anchor.
-3. Each task sorts all suffixes of its stretches and scans the common prefixes
-   of neighbours. A run of suffixes with common prefixes of LENGTH bytes or more
-   is one node of the prefix interval tree and holds all occurrences of its
-   string; those outside the smallest doc_id are removed. Strings that extend
-   each other to the left or right are joined into maximal spans.
+3. Each task sorts the suffixes of its stretches by their first LENGTH bytes.
+   Neighbours that are equal there are all occurrences of one string; those
+   outside the smallest doc_id are removed. Strings that overlap or touch in a
+   document are joined into one span. How far repeats extend beyond LENGTH bytes
+   is not computed, and groups of maximal repeats are not returned.
 
 An anchor too frequent for one task is compared in pairs of blocks. Null texts
 are empty. Rows that repeat a doc_id are one document; rows without doc_id come
