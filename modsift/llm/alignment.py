@@ -32,9 +32,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from modsift.llm.common import read_documents, stored
+from modsift.llm.tokens import byte_tokenizer
 
 # A unit starts at a single space before a word. \x1C-\x1F are white space to
 # Python but not to the tokenizers.
@@ -47,17 +47,6 @@ MANY_LINKS = 4096             # links of a group that are listed one by one
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def byte_characters() -> dict[str, int]:
-    """The character that byte-level vocabularies write for each byte.
-
-    Printable characters stand for themselves, the others for the next free
-    character from 256 on.
-    """
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    free = count(256)
-    return {chr(b if b in shown else next(free)): b for b in range(256)}
-
-
 def common_ends(sizes_a: Iterable[int], sizes_b: Iterable[int]) -> tuple[np.ndarray, ...]:
     """Where tokens of both lists end: the byte, and the tokens of A and of B up to it."""
     ends_a, ends_b = (dict(zip(accumulate(sizes), count(1))) for sizes in (sizes_a, sizes_b))
@@ -70,17 +59,11 @@ class Aligner:
     """Aligned units of text, each made once. ``place`` has a unit's number."""
 
     def __init__(self, byte_model: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"       # Spark already fills the cores
-        self.a = Tokenizer.from_str(byte_model)
-        self.a.encode_special_tokens = True                  # their names in a text are plain text
+        self.a = byte_tokenizer(byte_model)
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        as_byte, entries = byte_characters(), self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (1 + max(entries.values()))
-        for entry, i in entries.items():
-            self.bytes_a[i] = bytes(map(as_byte.get, entry)) if set(entry) <= as_byte.keys() else entry.encode()
         self.bytes_b = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
-        most = max(len(self.bytes_a), len(self.bytes_b))
+        most = max(len(self.bytes_b), *self.a.entries) + 1
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(most)]
         self.forget()
 
@@ -112,9 +95,9 @@ class Aligner:
 
     def _align(self, units: list[str]) -> None:
         text, first = "".join(units), len(self.shown)
-        ids_a = self.a.encode(text, add_special_tokens=False).ids
+        ids_a = self.a.encode(text, special=False)        # their names are plain text
         ids_b = self.b.encode(text[1:])                      # B adds the space
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+        parts_a, parts_b = [self.a.entries[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
         if not b"".join(parts_a) == b"".join(parts_b) == text.encode():
             if len(units) > 1:                               # find the unit that is given back changed
                 self._align(units[:len(units) // 2])

@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from modsift.llm import alignment
+from modsift.llm.tokens import byte_characters
 
 TEXTS = [
     "The quick brown fox, isn't it?", "The quick brown fox jumps", None, "", " ", "a  b   c", "tail  ", "\n x\t\ty \n\n  z",
@@ -26,7 +27,7 @@ def models():
 def expected(rows, models):
     a, b = Tokenizer.from_file(models[0]), SentencePieceProcessor(model_file=models[1])
     a.encode_special_tokens = True
-    letters = alignment.byte_characters()
+    letters = byte_characters()
     entries = {i: t for t, i in a.get_vocab().items()}
     documents = []
     for doc_id, text in rows:
