@@ -19,17 +19,15 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from modsift.llm.common import read_documents, stored
+from modsift.llm.tokens import byte_tokenizer
 
 CONTEXTS = (256, 512, 1024)
 END_ID = 0
@@ -44,38 +42,6 @@ PIECE_FIELDS = [
 PIECE_SCHEMA = ", ".join(f"`{name}` BIGINT" for name, _ in PIECE_FIELDS)
 
 
-# How byte-level BPE splits a text; merges never cross these pieces.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED = 1 << 19            # pieces whose ids a task remembers
-
-
-class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
-
-    Texts that hold a special token by name are encoded whole, as the tokenizer
-    itself does it.
-    """
-
-    def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.special):
-            return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END_ID], dtype="<u4")
-        pieces = PIECES.findall(text)
-        new = list({p for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > CACHED:
-            self.known, new = {}, list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = found.ids
-        ids = list(chain.from_iterable(map(self.known.__getitem__, pieces)))
-        ids.append(END_ID)
-        return np.array(ids, dtype="<u4")
-
-
 class Packer:
     """Packs the documents of one task; ``rows`` collects the placed pieces."""
 
@@ -154,12 +120,12 @@ def pack(docs: DataFrame, tokenizer_file: str, contexts: tuple[int, ...] = CONTE
         model = file.read()                                # one vocabulary, shipped to the tasks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark already fills the cores
-        encode = Encoder(model)
+        tokenizer = byte_tokenizer(model)
         packer = Packer(TaskContext.get().partitionId(), contexts, with_ids)
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                packer.add(doc_id.as_py(), encode(text.as_py() or ""))
+                packer.add(doc_id.as_py(), np.array(
+                    [*tokenizer.encode(text.as_py() or ""), END_ID], dtype="<u4"))
                 if packer.buffered >= BUFFER_IDS:
                     packer.pack()
                     yield packer.take()
