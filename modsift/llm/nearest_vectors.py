@@ -25,7 +25,7 @@ vectors differ; a query never finds its own id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -189,14 +189,36 @@ def measured_ratio(points: DataFrame, sample: np.ndarray, index: Centroids, k: i
     return float(np.quantile(found, RECALL, method="higher")) + 1e-9
 
 
-def compare(k: int):
+def compare(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Search one block of a list: a row for each query with its best vectors there."""
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(vectors) or not len(queries):
-            row, place, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        else:
-            row, place, score = best(matrix(queries["vector"]), matrix(vectors["vector"]), vectors["point"].to_numpy(), k)
-        return pa.table({"key1": queries["key1"].take(pa.array(row)), "key2": queries["key2"].take(pa.array(row)),
-                         "point": vectors["point"].take(pa.array(place)), "score": pa.array(score)})
+            return queries.select(["key1", "key2"]).slice(0, 0).append_column(
+                "points", pa.array([], pa.list_(pa.int64()))).append_column("scores", pa.array([], pa.list_(pa.float64())))
+        row, place, score = best(matrix(queries["vector"]), matrix(vectors["vector"]), vectors["point"].to_numpy(), k)
+        until = pa.array(np.searchsorted(row, np.arange(len(queries) + 1)), pa.int32())
+        points = vectors["point"].to_numpy()[place]
+        return queries.select(["key1", "key2"]).append_column(
+            "points", pa.ListArray.from_arrays(until, pa.array(points))).append_column(
+            "scores", pa.ListArray.from_arrays(until, pa.array(score)))
+    return run
+
+
+def merge(k: int) -> Callable[[pa.Table], pa.Table]:
+    """The best vectors of each query over all blocks that it read."""
+    def run(found: pa.Table) -> pa.Table:
+        points = found["points"].combine_chunks()
+        sizes = points.value_lengths().to_numpy()
+        one, two = (np.repeat(found[key].to_numpy(), sizes) for key in ("key1", "key2"))
+        point, score = points.flatten().to_numpy(), found["scores"].combine_chunks().flatten().to_numpy()
+        order = np.lexsort((point, -score, two, one))
+        one, two, point, score = (x[order] for x in (one, two, point, score))
+        same = lambda *columns: np.logical_and.reduce([x[1:] == x[:-1] for x in columns])
+        once = np.r_[True, ~same(one, two, point)][:len(one)]               # copies in several lists
+        one, two, point, score = (x[once] for x in (one, two, point, score))
+        first = np.r_[True, ~same(one, two)][:len(one)]
+        keep = np.arange(len(one)) - np.flatnonzero(first)[np.cumsum(first) - 1] < k
+        return pa.table({"key1": one[keep], "key2": two[keep], "point": point[keep], "score": score[keep]})
     return run
 
 
@@ -256,11 +278,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     right = reading.join(sizes, "list").select("list", "key1", "key2", "vector", F.pmod(
         F.xxhash64("key2"), "of_queries").alias("b"), each("of_members").alias("a"))
     found = left.groupBy("list", "a", "b").cogroup(right.groupBy("list", "a", "b")).applyInArrow(
-        compare(k + 1), "key1 BIGINT, key2 BIGINT, point BIGINT, score DOUBLE")
-
-    nearest_points = Window.partitionBy("key1", "key2").orderBy(F.desc("score"), "point")
-    top = found.groupBy("key1", "key2", "point").agg(F.max("score").alias("score")).withColumn(
-        "rank", F.row_number().over(nearest_points)).filter(F.col("rank") <= k + 1)
+        compare(k + 1), "key1 BIGINT, key2 BIGINT, points ARRAY<BIGINT>, scores ARRAY<DOUBLE>")
+    groups = reading.count() // BLOCK_VECTORS + 1
+    top = found.groupBy(F.pmod("key1", F.lit(groups))).applyInArrow(
+        merge(k + 1), "key1 BIGINT, key2 BIGINT, point BIGINT, score DOUBLE")
     top = top.join(points.select("point", "ids"), "point").groupBy("key1", "key2").agg(
         F.collect_list(F.struct("score", "ids")).alias("near"))             # k + 1 points at most
     ordered = Window.partitionBy("query_id", "key1", "key2").orderBy(F.desc("score"), "vec_id")
