@@ -373,3 +373,9 @@ def offender_board_from_updates(spark: SparkSession, path: str) -> DataFrame:
     updates = spark.read.schema(UPDATES_SCHEMA + ", batch BIGINT").parquet(path)
     latest = updates.groupBy("user").agg(F.max_by("most_hate_speech", "batch").alias("most_hate_speech"))
     return _rank_board(latest)
+
+
+def offender_board_update_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "offender-updates")
+    start_offender_updates(read_table_stream(spark, base_dir, "scored_messages"), paths)
+    return offender_board_from_updates(spark, paths.sink("offender_updates"))
