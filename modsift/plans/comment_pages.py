@@ -57,6 +57,34 @@ def upsert_comments(spark: SparkSession, base_dir: str, store: str | None = None
     return merge_pages(_pages(spark, base_dir), store or scratch_path(spark, "comment-store"))
 
 
+def comment_edit_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.comment_edit_history(_pages(spark, base_dir))
+
+
+def load_page_documents(spark: SparkSession, documents: str, store: str) -> DataFrame:
+    """Append the comments of landed JSON documents to the table in ``store``.
+
+    Each load writes ``comments/batch=<n>``, unreadable documents with their text
+    to ``quarantine``, and last the digests of all documents to ``loaded``, which
+    makes the load count. Documents loaded before are left out, so a repeated or
+    broken-off load adds nothing twice.
+    """
+    found, done = P.read_page_documents(spark, documents), batch_ids(spark, f"{store}/loaded")
+    if done:
+        known = spark.read.parquet(*[f"{store}/loaded/batch={i}" for i in done])
+        found = found.join(known, "document", "left_anti")
+    tried = [i for part in ("quarantine", "comments", "loaded")
+             for i in batch_ids(spark, f"{store}/{part}", finished=False)]
+    number = max(tried, default=-1) + 1
+    if not done or not found.isEmpty():
+        comments, unreadable = P.page_document_comments(found)
+        comments.write.parquet(f"{store}/comments/batch={number}")
+        unreadable.write.parquet(f"{store}/quarantine/batch={number}")
+        found.select("document").write.parquet(f"{store}/loaded/batch={number}")
+        done = [*done, number]
+    return spark.read.parquet(*[f"{store}/comments/batch={i}" for i in done])
+
+
 def video_id_from_url(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.page_video_ids(_pages(spark, base_dir))
 

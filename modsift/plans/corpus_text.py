@@ -15,6 +15,7 @@ from modsift.functions import text as T
 from modsift.operators import normalize as N
 from modsift.operators import reports as R
 from modsift.session import scratch_path
+from modsift.sources.corpus_csv import read_corpus_csv
 from modsift.sources.rules import RuleSet, read_rules
 from modsift.sources.tables import read_table
 
@@ -158,6 +159,16 @@ def read_labelled_corpus(spark, base_dir, rejects_path=None):
     return kept
 
 
+def import_corpus_csv(spark, folder, output_dir=None):
+    """Write the corpus read from CSV files as a table, and the records without an
+    integer label or that don't fit as rejects, under ``output_dir`` (or a new work folder)."""
+    out = output_dir or scratch_path(spark, "corpus-import")
+    kept, rejects = read_corpus_csv(spark, folder)
+    kept.write.parquet(f"{out}/corpus")
+    rejects.write.parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/corpus")
+
+
 # Reference SQL (DuckDB) for the exact corpus profiles above.
 SPLIT_SIZES_SQL = """
 SELECT split, count(*) AS rows, count(label_id) AS labelled, count(free_text) AS with_text

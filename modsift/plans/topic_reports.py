@@ -32,6 +32,10 @@ def decode_scored_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def audit_scored_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.audit_topic(read_table(spark, base_dir, "scored_messages"))
+
+
 def parse_record_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.well_formed(scored(spark, base_dir)).select(
         "partition", "offset", "datetime", parse_event_time(F.col("datetime")).alias("timestamp")

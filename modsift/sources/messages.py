@@ -167,3 +167,27 @@ def encode_feed_value(feed: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return feed.withColumn("value", value)
+
+
+def audit_topic(raw: DataFrame) -> DataFrame:
+    """Lost, replayed, re-sent and unreadable records of each topic partition.
+
+    A well-formed record is re-sent if an earlier one of its topic has the same
+    value. Only the first record of each value is looked for, so a value that was
+    sent a million times is one row for each map task, not one sorted group.
+    """
+    digest = F.sha2("value", 256)
+    records = with_json(raw.select(*RECORD_KEY, "timestamp", "value")).select(
+        *RECORD_KEY, "timestamp", F.when(F.col("_keys").isNotNull(), digest).alias("digest")).groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("copies"), F.min("timestamp").alias("timestamp"), F.min("digest").alias("digest"))
+    totals = records.groupBy("topic", "partition").agg(
+        F.count("*").alias("records"), (F.sum("copies") - F.count("*")).alias("replayed_rows"),
+        (F.max("offset") - F.min("offset") + 1 - F.count("*")).alias("missing_offsets"),
+        F.count_if(F.col("digest").isNull()).alias("malformed"), F.count("digest").alias("readable"),
+        F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"))
+    firsts = records.where(F.col("digest").isNotNull()).groupBy("topic", "digest").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first")).groupBy(
+        "topic", F.col("first.partition").alias("partition")).agg(F.count("*").alias("values"))
+    return totals.join(firsts, ["topic", "partition"], "left").select(
+        "topic", "partition", "records", "replayed_rows", "missing_offsets", "malformed",
+        (F.col("readable") - F.coalesce("values", F.lit(0))).alias("resent"), "first_arrival", "last_arrival")

@@ -8,11 +8,12 @@ over a sortable fetch key, so a hot video never has to be sorted as a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modsift.functions.timeparse import parse_event_time
 from modsift.functions.urls import video_id_from_url
+from modsift.sources.messages import with_json
 
 SNIPPET = "item.snippet.topLevelComment.snippet"
 
@@ -149,3 +150,57 @@ def latest_comments_per_video(pages: DataFrame, n: int = 20) -> DataFrame:
 
 def page_video_ids(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "video_url", video_id_from_url(F.col("video_url")).alias("video_id"))
+
+
+def comment_edit_history(pages: DataFrame) -> DataFrame:
+    """Every wording that a comment had over its fetches, with the time it was seen.
+
+    A version is a run of fetches with the same text, so a text that is changed and
+    changed back gives three. Pages given twice count once.
+    """
+    order = ["fetched_at", "page_id", "item_pos"]
+    by_fetch = Window.partitionBy("comment_id").orderBy(*order)
+    fetches = (
+        comment_rows(pages).where(F.col("comment_id").isNotNull())
+        .select("comment_id", "user", "comment", "datetime", *order)
+        .repartition("comment_id").dropDuplicates(["comment_id", *order])
+        .withColumn("_same", F.col("comment").eqNullSafe(F.lag("comment").over(by_fetch)) & (F.row_number().over(by_fetch) > 1))
+        .withColumn("version", F.count_if(~F.col("_same")).over(by_fetch).cast("int"))
+    )
+    versions = fetches.groupBy("comment_id", "version").agg(
+        F.min_by(F.struct("user", "comment", "datetime", "fetched_at"), F.struct(*order)).alias("first"),
+        F.count("*").alias("fetches"))
+    following = Window.partitionBy("comment_id").orderBy("version")
+    return versions.select(
+        "comment_id", "version", "first.user", "first.comment", "first.datetime",
+        F.col("first.fetched_at").alias("valid_from"), F.lead("first.fetched_at").over(following).alias("valid_to"), "fetches")
+
+
+# Landed API responses. One file holds one JSON document, or several with a
+# record separator (U+001E, which JSON texts can't contain) between them.
+DOCUMENT_SEPARATOR = "\x1e"
+
+PAGE_DOCUMENT_SCHEMA = (
+    "page_id BIGINT, video_url STRING, fetched_at STRING, nextPageToken STRING, items ARRAY<STRUCT<id: STRING, "
+    "snippet: STRUCT<videoId: STRING, topLevelComment: STRUCT<snippet: STRUCT<authorDisplayName: STRING, "
+    "authorChannelUrl: STRING, textDisplay: STRING, updatedAt: STRING>>>>>"
+)
+
+
+def read_page_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct documents as ``value`` with their digest ``document``."""
+    texts = spark.read.option("lineSep", DOCUMENT_SEPARATOR).text(path).where(F.length(F.trim("value")) > 0)
+    return texts.select(F.sha2(F.col("value").cast("binary"), 256).alias("document"), "value").dropDuplicates(["document"])
+
+
+def page_document_comments(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(comments, unreadable)``: one row per comment, and the documents that are
+    not one complete JSON object. A missing field reads as null."""
+    parsed = with_json(documents)
+    page = parsed.where(F.col("_keys").isNotNull()).select(F.from_json("_text", PAGE_DOCUMENT_SCHEMA).alias("page"))
+    comments = page.select("page.*", F.posexplode("page.items").alias("item_pos", "item")).where("item IS NOT NULL").select(
+        "page_id", "item_pos", F.col("item.id").alias("comment_id"), F.col("item.snippet.videoId").alias("video_id"),
+        F.col(f"{SNIPPET}.authorDisplayName").alias("user"), F.col(f"{SNIPPET}.authorChannelUrl").alias("author_url"),
+        F.col(f"{SNIPPET}.textDisplay").alias("comment"), F.col(f"{SNIPPET}.updatedAt").alias("datetime"),
+        F.try_to_timestamp("fetched_at").alias("fetched_at"), F.col("nextPageToken").alias("next_page_token"))
+    return comments, parsed.where(F.col("_keys").isNull()).select("document", "value")

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modsift.functions.timeparse import parse_event_time
 from modsift.operators import reports as R
 from modsift.operators.normalize import clean_comment_text
 from modsift.operators.ranking import global_row_number
@@ -28,7 +29,7 @@ from modsift.session import scratch_path
 from modsift.sources import messages as M
 from modsift.sources import pages as P
 from modsift.sources.rules import RuleSet, read_rules
-from modsift.sources.tables import SCHEMAS, table_path
+from modsift.sources.tables import SCHEMAS, TOPIC_SCHEMA, table_path
 
 
 @dataclass
@@ -345,6 +346,68 @@ def start_topic_sink(records: DataFrame, servers: str, topic: str, checkpoint: s
             .option("checkpointLocation", checkpoint).start())
 
 
+# --- feed and counts in one topic ---------------------------------------------
+
+RESULT_TOPIC = "comments.results"
+
+
+def result_messages(feed: DataFrame, counts: DataFrame, batch_id: int) -> DataFrame:
+    """Feed rows and counts as messages in the topic layout. Offsets of later
+    batches are higher."""
+    values = M.encode_feed_value(feed).select("value").unionByName(
+        counts.select(F.to_json(F.struct("sentiment", "count")).alias("value")))
+    inside = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return values.select(
+        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.lit(RESULT_TOPIC).alias("topic"), F.spark_partition_id().alias("partition"),
+        (F.lit(batch_id << 33) + inside).alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+
+
+def start_result_topic(source: DataFrame, paths: StreamPaths, available_now: bool = True,
+                       horizon: str | None = None):
+    """Publish every record's feed message and, after each micro-batch, the
+    running counts of all sentiments to one topic; malformed records go to rejects.
+
+    Counts start from those of the last finished batch. A batch that is repeated
+    after a failure replaces what it wrote, so nothing is lost or published twice.
+    """
+    decoded = M.decode_scored(distinct_stream_records(source, horizon))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, counts_path = batch.sparkSession, paths.sink("counts")
+        batch.persist()
+        before = [i for i in batch_ids(spark, counts_path) if i < batch_id]
+        counts = M.with_sentiment(M.well_formed(batch)).where("sentiment IS NOT NULL").groupBy("sentiment").count()
+        if before:
+            counts = counts.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_path}/batch={max(before)}"))
+        counts.groupBy("sentiment").agg(F.sum("count").alias("count")).write.mode("overwrite").parquet(
+            f"{counts_path}/batch={batch_id}")
+        counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_path}/batch={batch_id}")
+        result_messages(M.feed_rows(batch), counts, batch_id).write.mode("overwrite").parquet(
+            f"{paths.sink('topic')}/batch={batch_id}")
+        batch.where("malformed").write.mode("overwrite").parquet(f"{paths.sink('rejects')}/batch={batch_id}")
+        batch.unpersist()
+
+    return _run(decoded.writeStream.foreachBatch(write).option("checkpointLocation", paths.check("results")),
+                available_now)
+
+
+def published_results(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The messages of the result topic: every feed message, and the last count of each sentiment."""
+    routed = M.result_records(read_sink(spark, paths.sink("topic"), TOPIC_SCHEMA))
+    feed = routed.where("kind = 'feed'").withColumn("timestamp", parse_event_time(F.col("time_text")))
+    counts = routed.where("kind = 'count'").groupBy("kind", "sentiment").agg(F.max_by("count", "offset").alias("count"))
+    columns = ["kind", "user", "timestamp", "raw_comment", "clean_comment", "label", "sentiment", "count"]
+    return feed.select(*columns).unionByName(counts, allowMissingColumns=True)
+
+
+def publish_result_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = StreamPaths.fresh(spark, "results")
+    start_result_topic(read_table_stream(spark, base_dir, "scored_messages"), paths)
+    return published_results(spark, paths)
+
+
 # --- offender board in update mode -------------------------------------------
 
 UPDATES_SCHEMA = "user STRING, most_hate_speech BIGINT"

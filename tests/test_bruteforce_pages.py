@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from modsift.plans import comment_pages as CP
+from modsift.sources import pages as P
 from modsift.sources.tables import read_table
 from tests_support import parse_time
 
@@ -78,3 +79,39 @@ def test_video_summary_and_latest(spark, elements):
             newest[(v, rank)] = r["id"]
     got_latest = {(r.video_id, r.rank): r.comment_id for r in CP.latest_comments_per_video(spark, base).collect()}
     assert got_latest == newest
+
+
+def versions(rows):
+    """Runs of equal texts over the ordered fetches of each comment."""
+    by_id = defaultdict(list)
+    for r in rows:
+        if r["id"] is not None:
+            by_id[r["id"]].append(r)
+    for key, fetches in by_id.items():
+        runs = []
+        for r in sorted(fetches, key=lambda r: (r["fetched_at"], r["page_id"], r["pos"])):
+            if runs and runs[-1][-1]["comment"] == r["comment"]:
+                runs[-1].append(r)
+            else:
+                runs.append([r])
+        ends = [run[0]["fetched_at"] for run in runs[1:]] + [None]
+        for number, (run, end) in enumerate(zip(runs, ends), 1):
+            first = run[0]
+            yield (key, number, first["user"], first["comment"], first["updated"], first["fetched_at"], end, len(run))
+
+
+def test_comment_edit_history(spark, elements):
+    base, rows = elements
+    assert sorted(map(tuple, CP.comment_edit_history(spark, base).collect()), key=str) == sorted(versions(rows), key=str)
+
+
+def test_text_changed_back(spark, elements):
+    """Made up for the test: one comment fetched five times, some pages given twice."""
+    base, _ = elements
+    schema = read_table(spark, base, "comment_pages").schema
+    snippet = lambda text: ("v", 0, ("c", ("u", None, text, None, None, 0)))
+    pages = [(k, "", None, dt.datetime(2022, 1, k), None, [("c", snippet(text))])
+             for k, text in enumerate(["a", "a", None, None, "a"], 1)]
+    found = P.comment_edit_history(spark.createDataFrame(pages[::-1] + pages[:2], schema)).collect()
+    assert sorted((r.version, r.comment, r.valid_from.day, r.valid_to and r.valid_to.day, r.fetches) for r in found) == [
+        (1, "a", 1, 3, 2), (2, None, 3, 5, 2), (3, "a", 5, None, 1)]

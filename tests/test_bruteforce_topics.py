@@ -63,3 +63,24 @@ def test_user_sentiment_profile(spark, records):
     got = {r.user: (r.clean, r.offensive, r.hate, r.first_time, r.last_time)
            for r in TR.user_sentiment_profile(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_scored_topic(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    table = read_table(spark, base, "scored_messages").collect()
+    copies, first_seen, want = defaultdict(int), {}, {}
+    for r in table:
+        copies[r.topic, r.partition, r.offset] += 1
+    order = lambda r: (r.timestamp, r.partition, r.offset)
+    unique = {(r.topic, r.partition, r.offset): r for r in table}
+    resent = defaultdict(int)
+    for r in sorted(unique.values(), key=order):
+        if not decode(r.value)[0] and first_seen.setdefault((r.topic, bytes(r.value)), r) is not r:
+            resent[r.topic, r.partition] += 1
+    for key in {k[:2] for k in unique}:
+        own = [r for k, r in unique.items() if k[:2] == key]
+        offsets, times = [r.offset for r in own], [r.timestamp for r in own]
+        want[key] = (len(own), sum(copies[(*key, o)] for o in offsets) - len(own), max(offsets) - min(offsets) + 1 - len(own),
+                     sum(decode(r.value)[0] for r in own), resent[key], min(times), max(times))
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in TR.audit_scored_topic(spark, base).collect()} == want

@@ -1,5 +1,6 @@
 """Streams over landed topic files equal the batch results, across a restart."""
 
+import json
 import os
 import shutil
 import tempfile
@@ -130,3 +131,16 @@ def test_offender_updates_equal_complete_board(spark, landing):
     _, complete_paths = run_twice(spark, landing, S.start_offender_board)
     want = S.latest_snapshot(spark, complete_paths.sink("offenders"), S.BOARD_SCHEMA)
     assert rows(got.select("user", "most_hate_speech", "rank")) == rows(want.select("user", "most_hate_speech", "rank"))
+
+
+def test_result_topic_after_restart(spark, landing):
+    raw, paths = run_twice(spark, landing, S.start_result_topic)
+    published = S.published_results(spark, paths)
+    records = M.scored_records(raw)
+    columns = ["user", "timestamp", "raw_comment", "clean_comment", "label"]
+    assert rows(published.where("kind = 'feed'").select(*columns)) == rows(M.feed_rows(records).select(*columns))
+    counts, _ = R.sentiment_counts(records)
+    assert rows(published.where("kind = 'count'").select("sentiment", "count")) == rows(counts.select("sentiment", "count"))
+    keys = [len(json.loads(r.value)) for r in spark.read.parquet(paths.sink("topic")).select("value").collect()]
+    assert set(keys) == {2, 5}
+    assert spark.read.parquet(paths.sink("rejects")).count() == records.where("malformed").count()
