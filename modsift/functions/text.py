@@ -131,6 +131,23 @@ def normalize_laughter(c) -> Column:
     return flatten_white(F.regexp_replace(_col(c), LAUGH_TOKEN, "ha ha"))
 
 
+# Forms of the e-mail and laughter steps that models trained on older output need.
+EMAIL_PIECES = r"(?<![^@])[^@]++@[^@]+\.[^@]+"
+
+
+def strip_emails_between_ats(c) -> Column:
+    """Cut the text at each @. From the left, a piece that is followed by one with
+    a dot inside goes with it, spaces included."""
+    return squeeze_spaces(F.regexp_replace(_col(c), EMAIL_PIECES, " "))
+
+
+def normalize_laughter_everywhere(c) -> Column:
+    """Turn each laughter token into ha ha, inside other words too. Once replaced,
+    a token can't occur again, so repeats of it are skipped."""
+    laughing = F.array_distinct(F.filter(tokens(c), lambda t: t.rlike("|".join(LAUGHTER_MARKERS))))
+    return squeeze_spaces(F.aggregate(laughing, _col(c), lambda text, t: F.replace(text, t, F.lit(" ha ha "))))
+
+
 def expand_phrases(c, rules: Sequence[tuple[str, str]]) -> Column:
     padded = F.concat(F.lit(" "), _col(c), F.lit(" "))
     return squeeze_spaces(fold_replace(padded, [(f" {source} ", target) for source, target in rules]))

@@ -20,6 +20,10 @@ CLEAN_STEPS = [
     "emoticons_to_emoji", "strip_emoji", "collapse_repeats", "strip_symbols", "expand_tokens",
 ]
 
+# The same chain with the older forms of two steps.
+COMPATIBLE_STEPS = [{"strip_emails": "strip_emails_between_ats", "normalize_laughter": "normalize_laughter_everywhere"}.get(
+    name, name) for name in CLEAN_STEPS]
+
 
 def apply_step(name: str, c: Column, rules: RuleSet) -> Column:
     if name == "lowercase":
@@ -37,11 +41,11 @@ def apply_step(name: str, c: Column, rules: RuleSet) -> Column:
     return getattr(T, name)(c)
 
 
-def clean_comment_text(c: Column, rules: RuleSet) -> Column:
+def clean_comment_text(c: Column, rules: RuleSet, steps: list[str] = CLEAN_STEPS) -> Column:
     """Lower-casing through token expansion, each step then squeezed."""
     resolved = rules.token_resolved
     out = c
-    for name in CLEAN_STEPS:
+    for name in steps:
         if name == "expand_tokens":
             out = T.expand_tokens(out, resolved)
         else:

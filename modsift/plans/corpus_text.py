@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modsift.functions import text as T
+from modsift.operators import features as X
 from modsift.operators import normalize as N
 from modsift.operators import reports as R
+from modsift.operators.ranking import global_row_number
 from modsift.session import scratch_path
 from modsift.sources.corpus_csv import read_corpus_csv
 from modsift.sources.rules import RuleSet, read_rules
@@ -105,6 +107,28 @@ def clean_comment_text(spark, base_dir):
     return _ruled(spark, base_dir, N.clean_comment_text)
 
 
+def compat_clean_text(spark, base_dir):
+    """Texts as the older cleaning made them, and whether that differs from today's."""
+    rules = read_rules(spark, base_dir)
+    both = corpus(spark, base_dir).select(
+        "sample_id", N.clean_comment_text(F.col("free_text"), rules, N.COMPATIBLE_STEPS).alias("text"),
+        N.clean_comment_text(F.col("free_text"), rules).alias("_today"))
+    return both.select("sample_id", "text", (F.col("text") != F.col("_today")).alias("changed"))
+
+
+def mine_compounds(spark, base_dir, output_dir=None):
+    """Compound words found in the corpus, written as rules under ``output_dir`` (or a
+    new work folder) in the layout of the rewrite dictionaries, most frequent first."""
+    texts = clean_comment_text(spark, base_dir).where("text IS NOT NULL")
+    out = output_dir or scratch_path(spark, "compounds")
+    X.mine_compounds(texts).write.parquet(f"{out}/pairs")
+    pairs = spark.read.parquet(f"{out}/pairs")
+    global_row_number(pairs, [F.desc("count"), "source_text"], "priority").select(
+        F.lit("compound").alias("dictionary"), F.col("priority").cast("int").alias("priority"),
+        "source_text", "target_text").write.parquet(f"{out}/rules")
+    return pairs
+
+
 def has_repeated_char(spark, base_dir):
     return _flag(spark, base_dir, T.has_repeated_char)
 

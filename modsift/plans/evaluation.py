@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from modsift.functions.labels import sentiment_name
 from modsift.operators import metrics as E
+from modsift.operators.features import decode_labels
+from modsift.session import scratch_path
 from modsift.sources.tables import read_table
 
 
@@ -52,6 +56,19 @@ def test_report_at_best_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.test_report_at_best_epoch(_preds(spark, base_dir))
 
 
+def export_test_predictions(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test texts with the label predicted at the chosen epoch; the wrong ones are
+    also written under ``output_dir`` (or a new work folder)."""
+    scores, corpus = _inputs(spark, base_dir)
+    best = F.broadcast(E.select_best_epoch(E.predictions(scores, corpus)).select("epoch"))          # one row
+    predicted = E.argmax_labels(scores.join(best, "epoch")).dropDuplicates(["sample_id"])
+    labelled = decode_labels(corpus.where("split = 'test'").join(predicted, "sample_id"), corpus, "pred", "predicted_label")
+    found = labelled.select("sample_id", "free_text", "label_id", "predicted_label",
+                            sentiment_name(F.col("predicted_label")).alias("predicted_sentiment"),
+                            (F.col("predicted_label") == F.col("label_id")).alias("correct"))
+    found.where("NOT correct").write.parquet(f"{output_dir or scratch_path(spark, 'test-predictions')}/errors")
+    return found
+
 
 # Reference SQL (DuckDB): predictions are the index of the first highest score.
 _PREDICTIONS_SQL = """

@@ -76,9 +76,11 @@ def score_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = records.select(
         "topic", "partition", "offset", "raw_comment", F.col("label").alias("label_id")).where(
         F.col("label_id").isin(0, 1, 2) & ~held_out)
-    train = MD.training_sample(labelled).withColumn(
+    sample = MD.training_sample(labelled).withColumn(
         "clean_comment", clean_comment_text(F.coalesce(F.col("raw_comment"), F.lit("")), rules))
-    model = fit_serving_model(encode(train, "clean_comment", lookup))
+    path = scratch_path(spark, "serving-sample")          # fitting passes over it many times
+    encode(sample, "clean_comment", lookup).select("id_text", "label_id").write.parquet(path)
+    model = fit_serving_model(spark.read.parquet(path))
     scored = model.score(encode(cleaned, "clean_comment", lookup), text_col="id_text")
     return scored.select(
         "partition", "offset", "clean_comment", "padded", "scores",
