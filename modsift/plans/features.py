@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from modsift.operators import features as X
 from modsift.operators.normalize import clean_comment_text
+from modsift.operators.subwords import Subwords, learn_pairs
+from modsift.session import scratch_path
 from modsift.sources import messages as M
 from modsift.sources.rules import read_rules
 from modsift.sources.tables import read_table
@@ -44,6 +46,15 @@ def pad_word_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def learn_subwords(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Split every corpus text into subwords learned from the training texts. The
+    vocabulary is written to the new folder ``vocabulary`` (or one in the work folder)."""
+    corpus = read_table(spark, base_dir, "labelled_corpus")
+    path = vocabulary or scratch_path(spark, "subwords")
+    Subwords(learn_pairs(corpus.where("split = 'train'"), "free_text")).save(spark, path)
+    return corpus.select("sample_id", Subwords.load(spark, path).pieces(F.col("free_text")).alias("pieces"))
+
+
 def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = read_table(spark, base_dir, "labelled_corpus")
     rows = corpus.where((F.col("split") == "train") & F.col("label_id").isNotNull())
