@@ -177,6 +177,9 @@ def backfill_comment_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         "topic", "partition", "offset", F.col("value").cast("string").alias("value"))
 
 
+# A record that is read again within this time of its broker time counts once.
+# Broker times are set when records are published, so none arrives later.
+HORIZON = "7 days"
 # Offsets that each batch of pages can use in a topic partition.
 BATCH_OFFSETS = 1 << 32
 
@@ -212,7 +215,8 @@ def moderation_service(spark: SparkSession, base_dir: str, root: str | None = No
     sentiment counts and the offender board up to date; returns the counts.
 
     Models, topic, outputs and checkpoints live under ``root``. Called again
-    with the same ``root``, the service goes on where it stopped.
+    with the same ``root``, the service goes on where it stopped. The state that
+    recognises repeated records is bounded by HORIZON.
     """
     root = root or scratch_path(spark, "service")
     models = scoring_models(spark, base_dir, root)
@@ -221,7 +225,7 @@ def moderation_service(spark: SparkSession, base_dir: str, root: str | None = No
              for name in ("feed", "counts", "board")}
     for name, start in (("feed", streams.start_labelled_feed), ("counts", streams.start_sentiment_counts),
                         ("board", streams.start_offender_board)):
-        start(streams.read_table_stream(spark, root, "scored_messages"), paths[name])
+        start(streams.read_table_stream(spark, root, "scored_messages"), paths[name], horizon=HORIZON)
     return streams.latest_snapshot(spark, paths["counts"].sink("counts"), streams.COUNTS_SCHEMA)
 
 
