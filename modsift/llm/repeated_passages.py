@@ -1,49 +1,80 @@
-"""Remove passages that an earlier document already holds, byte by byte.
+"""Find passages that repeat, and remove them where an earlier document holds them.
 
 A byte goes when a string of LENGTH bytes over it also starts in a document with
-a smaller doc_id. Finding such strings takes three passes:
-
-1. Every string of LENGTH bytes has an anchor, the smallest hash of its parts of
-   PART bytes. Equal strings have equal anchors, and neighbours mostly share
-   one, so a text has about one anchor for 18 bytes. Anchors that occur in two
-   or more documents are found by one shuffle of hashes.
-2. Only the stretches around such anchors travel, grouped by anchor.
-3. Each task sorts the suffixes of its stretches by their first LENGTH bytes.
-   Neighbours that are equal there are all occurrences of one string; those
-   outside the smallest doc_id are removed. Strings that overlap or touch in a
-   document are joined into one span. How far repeats extend beyond LENGTH bytes
-   is not computed, and groups of maximal repeats are not returned.
-
-An anchor too frequent for one task is compared in pairs of blocks. Null texts
-are empty. Rows that repeat a doc_id are one document; rows without doc_id come
-first in the order, so nothing is removed from them.
+a smaller doc_id. The strings are found as maximal repeats:
+
+1. Texts are written once, compressed, in chunks of about CHUNK bytes.
+2. Every string of LENGTH bytes has an anchor, the smallest hash of its parts of
+   PART bytes. Equal strings have equal anchors, and neighbours mostly share one.
+   Chunks send each of their anchors once; those that occur twice come back.
+3. The stretches of text around repeated anchors meet, grouped by anchor. Each task
+   sorts their suffixes, scans the common-prefix lengths with a stack for intervals
+   of suffixes that share LENGTH bytes or more, and keeps an interval if the bytes to
+   the left differ. It is a maximal repeat, with all its places in all documents.
+4. Strings around an anchor with more than FREQUENT places are grouped one by one
+   instead, by an aggregate that combines before it shuffles.
+
+Stretches end where the anchor changes, so a passage longer than one comes out as
+several overlapping repeats, each with all its places. Together they cover it. Text
+that repeats itself every 35 bytes or less keeps one anchor for long; it is cut every
+MAX_STARTS strings, so there the places of one string may be spread over several repeats.
+
+Null texts are empty. Rows without doc_id come first in the order, so nothing is
+removed from them. Rows that share a doc_id never remove each other's bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modsift.llm.common import read_documents, stored
 
 LENGTH, PART = 50, 16
-TASK_STRETCHES = 50_000        # stretches sorted at a time
+CHUNK = 1 << 20                # bytes of text that are handled together
+MAX_STARTS = 64                # strings of one stretch
+TASK_ANCHORS = 1_000_000       # anchors compared in one task
+TASK_STRETCHES = 100_000       # stretches sorted in one task
+FREQUENT = 20_000              # places of an anchor from which its strings are grouped one by one
 
 U64 = np.uint64
 FACTOR = U64(0x9E3779B97F4A7C15)
 FIRST = -(2 ** 63)             # stands for a missing doc_id
+PLACE = np.dtype([("doc", "<i8"), ("row", "<i4"), ("start", "<i4")])
+CHUNKS = "chunk BIGINT, n_bytes BIGINT, docs BINARY, sizes BINARY, data BINARY"
+STRETCHES = "task BIGINT, chunk BIGINT, passage BINARY, places BINARY"
+REPEATS = "passage BINARY, chunk BIGINT, doc BIGINT, row INT, start INT, length INT, least BIGINT"
+
+
+def _batch(schema: str, columns: list) -> pa.RecordBatch:
+    kinds = {"BIGINT": pa.int64(), "INT": pa.int32(), "BINARY": pa.binary(), "STRING": pa.string()}
+    fields = [part.split() for part in schema.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
 
 
 def anchors(data: bytes) -> np.ndarray:
     """The anchor of the string of LENGTH bytes at each position."""
     if len(data) < LENGTH:
         return np.empty(0, np.int64)
-    eight = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 8).copy().view("<u8").ravel()
+    eight = _words(np.frombuffer(data, np.uint8))
     parts = len(data) - PART + 1
     hashes = eight[:parts] * FACTOR
     hashes = (hashes ^ (hashes >> U64(31)) ^ eight[8:8 + parts]) * FACTOR
@@ -56,129 +87,308 @@ def anchors(data: bytes) -> np.ndarray:
     return least.view(np.int64)
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of each document. One that repeats within the batch is settled
-    here: ``known`` rows need no partner, and only the first is sent to its group."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 33
     for batch in batches:
-        found = [np.unique(anchors((text.as_py() or "").encode())) for text in batch.column(1)]
-        if not sum(map(len, found)):
-            continue
-        anchor = np.concatenate(found)
-        doc = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x) for x in found])
-        order = np.lexsort((doc, anchor))
-        anchor, doc = anchor[order], doc[order]
-        first = np.r_[True, anchor[1:] != anchor[:-1]]
-        group = np.cumsum(first) - 1
-        last_doc = doc[np.r_[np.flatnonzero(first)[1:] - 1, len(doc) - 1]]
-        known = last_doc[group] != doc[first][group]
-        spread = (anchor.view(U64) ^ (doc.astype(np.int64).view(U64) * FACTOR)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(first, anchor, spread)), pa.array(anchor), pa.array(doc), pa.array(known)],
-            ["place", "anchor", "doc", "known"])
-
-
-def repeated_anchors(texts: DataFrame) -> DataFrame:
-    """Anchors (doc, anchor) that occur in at least one other document."""
-    from pyspark.sql import Window
-
-    rows = texts.mapInArrow(_anchor_rows, "place BIGINT, anchor BIGINT, doc BIGINT, known BOOLEAN")
-    ordered = Window.partitionBy("place").orderBy("doc")
-    other = (F.lag("doc").over(ordered) != F.col("doc")) | (F.lead("doc").over(ordered) != F.col("doc"))
-    return rows.withColumn("other", F.coalesce(other, F.lit(False))).filter("known OR other").select("doc", "anchor")
-
-
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each repeated anchor: all strings that it is the anchor of."""
+        docs, texts, size = [], [], 0
+        for k, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
+            docs.append(doc)
+            texts.append((text.as_py() or "").encode())
+            size += len(texts[-1])
+            if size >= CHUNK or k == batch.num_rows - 1:
+                data = pa.compress(b"".join(texts), codec="zstd", asbytes=True)
+                yield _batch(CHUNKS, [[number], [size], [np.array(docs, "<i8").tobytes()],
+                                      [np.array([len(t) for t in texts], "<i8").tobytes()], [data]])
+                docs, texts, size, number = [], [], 0, number + 1
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each chunk with its number, doc_ids, text sizes, bytes, and the columns that follow."""
+    for chunk, size, docs, sizes, data, *more in zip(*batch.columns):
+        text = pa.decompress(data.as_py(), size.as_py(), codec="zstd", asbytes=True) if size.as_py() else b""
+        yield (chunk.as_py(), np.frombuffer(docs.as_py(), "<i8"), np.frombuffer(sizes.as_py(), "<i8"), text,
+               *(column.as_py() for column in more))
+
+
+def _cut_stretches(data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first start and number of starts of each stretch; none crosses texts."""
+    at = anchors(data)
+    ends = np.cumsum(sizes)
+    begin = _ranges(ends - sizes, np.maximum(sizes - LENGTH + 1, 0))      # starts of whole strings
+    if not len(begin):
+        return at[:0], begin, begin
+    at = at[begin]
+    new = np.r_[True, (at[1:] != at[:-1]) | (begin[1:] != begin[:-1] + 1)]
+    run = np.flatnonzero(new)
+    new |= (np.arange(len(at)) - run[np.cumsum(new) - 1]) % MAX_STARTS == 0
+    first = np.flatnonzero(new)
+    return at[first], begin[first], np.diff(np.r_[first, len(at)])
+
+
+def _anchor_rows(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk, _, sizes, data in _texts(batch):
+            anchor, count = np.unique(_cut_stretches(data, sizes)[0], return_counts=True)
+            task = anchor % groups
+            order = np.argsort(task, kind="stable")
+            tasks, first = np.unique(task[order], return_index=True)
+            parts = list(zip(first, np.r_[first[1:], len(order)])) if len(order) else []
+            yield _batch("task BIGINT, chunk BIGINT, anchors BINARY, counts BINARY", [
+                tasks, [chunk] * len(tasks), [anchor[order[a:b]].tobytes() for a, b in parts],
+                [count[order[a:b]].astype("<u4").tobytes() for a, b in parts]])
+
+
+def _repeated(rows: pa.Table, frequent: int) -> pa.Table:
+    """For each chunk, its anchors that occur twice or more, and the frequent ones apart."""
+    anchor = np.frombuffer(b"".join(rows["anchors"].to_pylist()), "<i8")
+    count = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4")
+    sizes = np.array([len(a.as_py()) // 8 for a in rows["anchors"]])
+    _, group = np.unique(anchor, return_inverse=True)
+    total = np.bincount(group, weights=count)[group]
+    found = []
+    for chunk, end, size in zip(rows["chunk"].to_pylist(), np.cumsum(sizes), sizes):
+        own, places = anchor[end - size:end], total[end - size:end]
+        usual, often = own[(places > 1) & (places <= frequent)], own[places > frequent]
+        if len(usual) or len(often):
+            found.append((chunk, int(count[end - size:end][(places > 1) & (places <= frequent)].sum()),
+                          usual.tobytes(), often.tobytes() or None))
+    return pa.Table.from_batches([_batch(
+        "chunk BIGINT, n BIGINT, usual BINARY, often BINARY", list(zip(*found)) or [[]] * 4)])
+
+
+def _stretches(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around wanted anchors, once a chunk, with its places. Without groups,
+    every string of LENGTH bytes is a row of its own."""
     for batch in batches:
-        rows: list[tuple] = []
-        for doc, text, wanted in zip(*(batch.column(k) for k in range(3))):
-            data = (text.as_py() or "").encode()
-            at = anchors(data)
-            starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]]) if len(at) else np.empty(0, int)
-            ends = np.r_[starts[1:], len(at)]
-            keep = np.isin(at[starts], np.array(wanted.as_py(), np.int64))
-            doc_id = doc.as_py()
-            rows += [(anchor, doc_id, low, data[low:high + LENGTH - 1]) for anchor, low, high in zip(
-                at[starts[keep]].tolist(), starts[keep].tolist(), ends[keep].tolist())]
-        for k in range(0, len(rows), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[k:k + 100_000]), (
-                pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "doc", "low", "bytes"])
-
-
-def removable(stretches: pa.Table) -> pa.Table:
-    """Spans (doc, start, end) whose strings occur in a smaller doc of the group."""
-    texts = stretches["bytes"].to_pylist()
-    docs, lows = stretches["doc"].to_numpy(), stretches["low"].to_numpy()
+        for chunk, docs, sizes, data, wanted in _texts(batch):
+            anchor, begin, count = _cut_stretches(data, sizes)
+            keep = np.isin(anchor, np.frombuffer(b"".join(wanted), "<i8"))
+            anchor, begin, count = anchor[keep], begin[keep], count[keep]
+            if not groups:
+                anchor, begin = np.repeat(anchor, count), _ranges(begin, count)
+                count = np.ones(len(begin), int)
+            ends = np.cumsum(sizes)
+            row = np.searchsorted(ends, begin, "right")
+            places = np.empty(len(begin), PLACE)
+            places["doc"], places["row"], places["start"] = docs[row], row, begin - (ends - sizes)[row]
+            seen: dict[bytes, list[int]] = {}
+            for k, (low, high) in enumerate(zip(begin.tolist(), (begin + count + LENGTH - 1).tolist())):
+                seen.setdefault(data[low:high], []).append(k)
+            task = anchor % groups if groups else np.zeros(len(anchor), int)
+            yield _batch(STRETCHES, [task[[k[0] for k in seen.values()]] if seen else [], [chunk] * len(seen),
+                                     list(seen), [places[k].tobytes() for k in seen.values()]])
+
+
+def intervals(prefix: list[int], left: np.ndarray) -> list[tuple[int, int, int]]:
+    """Maximal repeats (first, last, length) of a suffix array.
+
+    ``prefix[i]`` is the length that suffixes i - 1 and i share, and ``left`` the byte before
+    each. Intervals of suffixes that share LENGTH bytes or more count if those bytes differ."""
+    change = np.maximum.accumulate(np.where(np.r_[False, left[1:] != left[:-1]], np.arange(len(left)), 0)).tolist()
+    found, stack = [], []                                  # open intervals: (length, first)
+    for i, shared in enumerate([*prefix[1:], 0], 1):
+        first = i - 1
+        while stack and stack[-1][0] > shared:
+            length, first = stack.pop()
+            if change[i - 1] > first:
+                found.append((first, i - 1, length))
+        if shared >= LENGTH and (not stack or stack[-1][0] < shared):
+            stack.append((shared, first))
+    return found
+
+
+def maximal_repeats(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Repeats among different texts, of which each occurs ``copies`` times.
+
+    Returns the length and number of members of each repeat, and the text and
+    position of every member."""
     sizes = np.array([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-    count = sizes - LENGTH + 1                             # suffixes of LENGTH bytes or more
+    base = np.cumsum(sizes) - sizes
+    width = LENGTH + MAX_STARTS + 7
+    data = np.frombuffer(b"".join(texts) + bytes(width), np.uint8)
+    count = sizes - LENGTH + 1
     owner = np.repeat(np.arange(len(texts)), count)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    begin = (np.cumsum(sizes) - sizes)[owner] + inside
-    eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(">u8").ravel().astype(U64)
-    offsets = [*range(0, LENGTH - 8, 8), LENGTH - 8]       # together they cover the LENGTH bytes
-    keys = [eight[begin + k] for k in offsets]
-    order = np.lexsort(keys[::-1])                         # the suffix array
-    starts = np.zeros(len(order), bool)
-    starts[0] = True
-    for key in keys:                                       # a common prefix under LENGTH ends a node
-        key = key[order]
-        starts[1:] |= key[1:] != key[:-1]
-    suffix_doc = docs[owner[order]]
-    least = np.minimum.reduceat(suffix_doc, np.flatnonzero(starts))[np.cumsum(starts) - 1]
-    gone = np.sort(order[suffix_doc > least])              # back in text order
-    if not len(gone):
-        return pa.table({"doc": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "end": pa.array([], pa.int64())})
-    first = np.r_[True, (gone[1:] != gone[:-1] + 1) | (owner[gone[1:]] != owner[gone[:-1]])]
-    last = np.r_[first[1:], True]
-    low = lows[owner[gone]] + inside[gone]
-    return pa.table({"doc": docs[owner[gone[first]]], "start": low[first], "end": low[last] + LENGTH})
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    inside = _ranges(np.zeros(len(texts), int), count)
+    begin = base[owner] + inside
+    eight = _words(data)
+    mixed = np.zeros(len(begin), U64)
+    for k in [*range(0, LENGTH - 8, 8), LENGTH - 8]:       # together they cover LENGTH bytes
+        mixed = (mixed ^ (mixed >> U64(29)) ^ eight[begin + k]) * FACTOR
+    left = np.where(inside > 0, data[begin - 1].astype(np.int64), 256 + owner)   # a text's start differs from all
+    # Only strings that several suffixes begin with, after different bytes, can start a maximal repeat.
+    order = np.argsort(mixed, kind="stable")
+    first = np.flatnonzero(np.r_[True, mixed[order][1:] != mixed[order][:-1]])
+    differ = np.minimum.reduceat(left[order], first) != np.maximum.reduceat(left[order], first)
+    order = order[np.repeat(differ, np.diff(np.r_[first, len(order)]))]
+    alone = copies > 1                                     # texts that occur twice are repeats themselves
+    lengths, members, who, where = [], [], [], []
+    if len(order):
+        rest = sizes[owner[order]] - inside[order]
+        suffixes = np.lib.stride_tricks.sliding_window_view(data, width)[begin[order]]
+        suffixes[np.arange(width) >= rest[:, None]] = 0
+        ranks = np.lexsort((rest, suffixes.view(f"S{width}").ravel()))
+        order, rest, suffixes = order[ranks], rest[ranks], suffixes[ranks]
+        unlike = suffixes[1:] != suffixes[:-1]
+        shared = np.where(unlike.any(axis=1), unlike.argmax(axis=1), width)
+        shared = np.r_[0, np.minimum(shared, np.minimum(rest[1:], rest[:-1]))]
+        whole = (inside[order] == 0) & (np.maximum(shared, np.r_[shared[1:], 0]) == rest)
+        alone[owner[order[whole]]] = False                 # the interval found below holds more places
+        found = np.array(intervals(shared.tolist(), left[order]), int).reshape(-1, 3)
+        if len(found):
+            size = found[:, 1] - found[:, 0] + 1
+            suffix = order[_ranges(found[:, 0], size)]
+            lengths, members, who, where = found[:, 2], size, owner[suffix], inside[suffix]
+    single = np.flatnonzero(alone)
+    return tuple(np.r_[a, b].astype(int) for a, b in (
+        (lengths, sizes[single]), (members, np.ones(len(single))), (who, single), (where, np.zeros(len(single)))))
+
+
+def _repeats(rows: pa.Table, removable: bool) -> pa.Table:
+    """All places of the maximal repeats in a task's stretches, or only the removable ones."""
+    texts: dict[bytes, int] = {}
+    text = np.array([texts.setdefault(passage, len(texts)) for passage in rows["passage"].to_pylist()])
+    packed = rows["places"].to_pylist()
+    sizes = np.array([len(p) // PLACE.itemsize for p in packed])
+    order = np.argsort(np.repeat(text, sizes), kind="stable")
+    places = np.frombuffer(b"".join(packed), PLACE)[order]
+    chunk = np.repeat(rows["chunk"].to_numpy(), sizes)[order]
+    copies = np.bincount(text, weights=sizes).astype(int)
+    begin = np.cumsum(copies) - copies
+    length, members, who, where = maximal_repeats(list(texts), copies)
+    if not len(length):
+        return pa.Table.from_batches([_batch(REPEATS, [[]] * 7)])
+    first = np.cumsum(members) - members
+    least = np.minimum.reduceat(np.minimum.reduceat(places["doc"], begin)[who], first)
+    repeat = np.repeat(np.arange(len(length)), members)
+    place, member = _ranges(begin[who], copies[who]), np.repeat(np.arange(len(who)), copies[who])
+    repeat = repeat[member]
+    if removable:
+        keep = places["doc"][place] > least[repeat]
+        place, member, repeat = place[keep], member[keep], repeat[keep]
+        passage = pa.nulls(len(place), pa.binary())
+    else:
+        names = list(texts)
+        strings = [names[who[f]][where[f]:where[f] + n] for f, n in zip(first, length)]
+        passage = [strings[k] for k in repeat]
+    found = places[place]
+    return pa.Table.from_batches([_batch(REPEATS, [
+        passage, chunk[place], found["doc"], found["row"], (found["start"] + where[member]).astype(np.int32),
+        length[repeat].astype(np.int32), least[repeat]])])
+
+
+def _frequent_places(removable: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc, text, spans in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            data, kept, at, removed, runs = (text or "").encode(), [], 0, 0, 0
-            merged: list[list[int]] = []
-            for span in sorted((s["start"], s["end"]) for s in spans or []):
-                if merged and span[0] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], span[1])
-                else:
-                    merged.append(list(span))
-            for start, end in merged:
-                kept.append(data[at:start])
-                at, removed, runs = end, removed + end - start, runs + 1
-            left = b"".join([*kept, data[at:]])
-            rows.append((None if doc == FIRST else doc, len(data), removed, runs, hashlib.sha256(left).hexdigest(), left))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                *[pa.int64()] * 4, pa.string(), pa.binary()))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Every document with the bytes that are left: counts, digest and ``kept``."""
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST)).alias("doc"), "text")
-    repeated = stored(repeated_anchors(texts), "repeated-anchors")
-    wanted = repeated.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
-    found = texts.join(wanted, "doc").select("doc", "text", "anchors").mapInArrow(
-        _stretches, "anchor BIGINT, doc BIGINT, low BIGINT, bytes BINARY")
-    groups = int(repeated.count() // TASK_STRETCHES) + 1
-    often = stored(repeated.groupBy("anchor").count().filter(F.col("count") > TASK_STRETCHES).select(
-        "anchor", F.ceil(2 * F.col("count") / TASK_STRETCHES).alias("blocks")), "frequent-anchors")
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
-    pair = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.xxhash64("anchor", F.least(own, other), F.greatest(own, other)))))
-    spread = found.join(often, "anchor", "left").select("anchor", "doc", "low", "bytes", pair.alias("pair"))
-    spans = spread.withColumn("task", F.when(F.col("pair") == 0, F.pmod("anchor", F.lit(groups))).otherwise(
-        F.col("pair"))).groupBy("task").applyInArrow(removable, "doc BIGINT, start BIGINT, end BIGINT")
-    by_doc = stored(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
-    return texts.join(by_doc, "doc", "left").select("doc", "text", "spans").mapInArrow(
-        _cut, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING, kept BINARY")
+        for passage, chunk, packed, least in zip(*(column.to_pylist() for column in batch.columns)):
+            places = np.frombuffer(packed, PLACE)
+            if removable:
+                places = places[places["doc"] > least]
+            n = len(places)
+            yield _batch(REPEATS, [[None if removable else passage] * n, [chunk] * n, places["doc"], places["row"],
+                                   places["start"], [LENGTH] * n, [least] * n])
+
+
+def _chunked(docs: DataFrame) -> DataFrame:
+    return stored(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST)), "text").mapInArrow(
+        _chunks, CHUNKS), "text-chunks")
+
+
+def _find(chunks: DataFrame, removable: bool) -> DataFrame:
+    """Places of all maximal repeats, or only of those that an earlier document holds."""
+    frequent = FREQUENT
+
+    def repeated(rows: pa.Table) -> pa.Table:
+        return _repeated(rows, frequent)
+
+    def repeats(rows: pa.Table) -> pa.Table:
+        return _repeats(rows, removable)
+
+    size = chunks.agg(F.sum("n_bytes")).first()[0] or 0
+    compared = chunks.mapInArrow(partial(_anchor_rows, size // (16 * TASK_ANCHORS) + 1),
+                                 "task BIGINT, chunk BIGINT, anchors BINARY, counts BINARY")
+    wanted = stored(compared.groupBy("task").applyInArrow(
+        repeated, "chunk BIGINT, n BIGINT, usual BINARY, often BINARY"), "repeated-anchors")
+    total, often = wanted.agg(F.sum("n"), F.count("often")).first()
+
+    def around(kind: str, groups: int) -> DataFrame:
+        own = wanted.filter(F.octet_length(kind) > 0).groupBy("chunk").agg(F.collect_list(kind).alias("wanted"))
+        return chunks.join(own, "chunk").select(*chunks.columns, "wanted").mapInArrow(
+            partial(_stretches, groups), STRETCHES)
+
+    found = around("usual", (total or 0) // TASK_STRETCHES + 1).groupBy("task").applyInArrow(repeats, REPEATS)
+    if often:
+        strings = stored(around("often", 0).drop("task"), "frequent-strings")
+        first = strings.mapInArrow(_first_docs, "passage BINARY, doc BIGINT, n BIGINT").groupBy("passage").agg(
+            F.min("doc").alias("least"), F.sum("n").alias("n")).filter("n > 1").drop("n")
+        found = found.unionByName(strings.join(first, "passage").select("passage", "chunk", "places", "least").mapInArrow(
+            partial(_frequent_places, removable), REPEATS))
+    return found
+
+
+def _first_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = [np.frombuffer(p.as_py(), PLACE)["doc"] for p in batch.column("places")]
+        yield _batch("passage BINARY, doc BIGINT, n BIGINT", [
+            batch.column("passage").to_pylist(), [int(p.min()) for p in places], [len(p) for p in places]])
+
+
+def repeat_groups(docs: DataFrame) -> DataFrame:
+    """Every maximal repeat: ``passage`` and one row for each of its places
+    (doc_id, start in bytes). Repeats within one document are included."""
+    return _find(_chunked(docs), False).select(
+        "passage", "length", F.when(F.col("doc") != FIRST, F.col("doc")).alias("doc_id"), "start").distinct()
+
+
+def _cut(with_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING, kept BINARY"
+    for batch in batches:
+        for _, docs, sizes, data, spans in _texts(batch):
+            rows, at = [], 0
+            own: dict[int, list] = {}
+            for span in spans or []:
+                own.setdefault(span["row"], []).append((span["start"], span["end"]))
+            for row, (doc, size) in enumerate(zip(docs.tolist(), sizes.tolist())):
+                text, kept, done, removed, runs = data[at:at + size], [], 0, 0, 0
+                at += size
+                end = -1
+                for start, stop in sorted(own.get(row, ())):
+                    if start > end:
+                        kept.append(text[done:start])
+                        runs, end = runs + 1, start
+                    removed += max(stop - end, 0)
+                    done = end = max(end, stop)
+                left = b"".join([*kept, text[done:]])
+                rows.append((None if doc == FIRST else doc, size, removed, runs, hashlib.sha256(left).hexdigest(),
+                             left if with_text else None))
+            yield _batch(schema, list(zip(*rows)))
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join spans of one text that overlap or touch, before they are shuffled."""
+    for batch in batches:
+        chunk, row, start, length = (batch.column(k).to_numpy().astype(np.int64) for k in range(4))
+        order = np.lexsort((start, row, chunk))
+        chunk, row, start, end = chunk[order], row[order], start[order], (start + length)[order]
+        if not len(order):
+            continue
+        text = np.cumsum(np.r_[True, (chunk[1:] != chunk[:-1]) | (row[1:] != row[:-1])])
+        reach = np.maximum.accumulate(end + (text << 32)) - (text << 32)       # within each text
+        first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (start[1:] > reach[:-1])])
+        yield _batch("chunk BIGINT, row INT, start INT, end INT", [
+            chunk[first], *(a.astype(np.int32) for a in (row[first], start[first], reach[np.r_[first[1:] - 1, len(end) - 1]]))])
+
+
+def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
+    """Every document with the bytes that are left: counts, digest and, if asked for, ``kept``."""
+    chunks = _chunked(docs)
+    spans = _find(chunks, True).select("chunk", "row", "start", "length").mapInArrow(
+        _merged, "chunk BIGINT, row INT, start INT, end INT")
+    by_chunk = stored(spans.groupBy("chunk").agg(F.collect_list(F.struct("row", "start", "end")).alias("spans")),
+                      "repeated-spans")
+    return chunks.join(by_chunk, "chunk", "left").select(*chunks.columns, "spans").mapInArrow(
+        partial(_cut, with_text),
+        "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING, kept BINARY")
 
 
 def repeat_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones."""
-    return without_repeats(read_documents(spark, base_dir)).drop("kept")
+    return without_repeats(read_documents(spark, base_dir), with_text=False).drop("kept")
