@@ -37,11 +37,12 @@ from pyspark.sql import functions as F
 
 from modsift.llm.common import read_documents, stored
 
-LENGTH, PART = 50, 16
+LENGTH, PART = 50, 24
 CHUNK = 1 << 20                # bytes of text that are handled together
 MAX_STARTS = 64                # strings of one stretch
 TASK_ANCHORS = 1_000_000       # anchors compared in one task
-TASK_STRETCHES = 100_000       # stretches sorted in one task
+TASK_STRETCHES = 300_000       # stretches that meet in one task
+ROUNDS = 16                    # in which a task sorts them, to save memory
 FREQUENT = 20_000              # places of an anchor from which its strings are grouped one by one
 
 U64 = np.uint64
@@ -49,7 +50,7 @@ FACTOR = U64(0x9E3779B97F4A7C15)
 FIRST = -(2 ** 63)             # stands for a missing doc_id
 PLACE = np.dtype([("doc", "<i8"), ("row", "<i4"), ("start", "<i4")])
 CHUNKS = "chunk BIGINT, n_bytes BIGINT, docs BINARY, sizes BINARY, data BINARY"
-STRETCHES = "task BIGINT, chunk BIGINT, passage BINARY, places BINARY"
+STRETCHES = "task BIGINT, chunk BIGINT, n INT, n_places INT, size BIGINT, packed BINARY"
 REPEATS = "passage BINARY, chunk BIGINT, doc BIGINT, row INT, start INT, length INT, least BIGINT"
 
 
@@ -65,6 +66,30 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def _join_spans(chunk: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans, with those of one text joined that overlap or touch."""
+    if not len(chunk):
+        return chunk, row, start, end
+    order = np.lexsort((start, row, chunk))
+    chunk, row, start, end = (a[order].astype(np.int64) for a in (chunk, row, start, end))
+    text = np.cumsum(np.r_[True, (chunk[1:] != chunk[:-1]) | (row[1:] != row[:-1])])
+    reach = np.maximum.accumulate(end + (text << 32)) - (text << 32)           # within each text
+    first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (start[1:] > reach[:-1])])
+    return chunk[first], row[first], start[first], reach[np.r_[first[1:] - 1, len(end) - 1]]
+
+
+def _span_rows(chunk: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Removable spans as rows of REPEATS, with 0 for what is no longer needed."""
+    chunk, row, start, end = _join_spans(chunk, row, start, end)
+    none = np.zeros(len(chunk), np.int64)
+    return _batch(REPEATS, [pa.nulls(len(chunk), pa.binary()), chunk, none, row.astype(np.int32),
+                            start.astype(np.int32), (end - start).astype(np.int32), none])
+
+
+def _compress(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as one number."""
     return np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
@@ -76,15 +101,26 @@ def anchors(data: bytes) -> np.ndarray:
         return np.empty(0, np.int64)
     eight = _words(np.frombuffer(data, np.uint8))
     parts = len(data) - PART + 1
-    hashes = eight[:parts] * FACTOR
-    hashes = (hashes ^ (hashes >> U64(31)) ^ eight[8:8 + parts]) * FACTOR
-    least = (hashes ^ (hashes >> U64(32))) * FACTOR
+    least = np.zeros(parts, U64)
+    for k in range(0, PART, 8):
+        least = (least ^ (least >> U64(31)) ^ eight[k:k + parts]) * FACTOR
+    least = (least ^ (least >> U64(32))) * FACTOR
     width, done = LENGTH - PART + 1, 1
     while done < width:                                    # minimum over a growing window
         step = min(done, width - done)
         least = np.minimum(least[:-step], least[step:])
         done += step
-    return least.view(np.int64)
+    return (least >> U64(16)).view(np.int64)               # 48 bits; a chance match only costs a comparison
+
+
+def _pack(found: np.ndarray) -> bytes:
+    return found.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    found = np.zeros((len(packed) // 6, 8), np.uint8)
+    found[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return found.view("<i8").ravel()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +132,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append((text.as_py() or "").encode())
             size += len(texts[-1])
             if size >= CHUNK or k == batch.num_rows - 1:
-                data = pa.compress(b"".join(texts), codec="zstd", asbytes=True)
+                data = _compress(b"".join(texts))
                 yield _batch(CHUNKS, [[number], [size], [np.array(docs, "<i8").tobytes()],
                                       [np.array([len(t) for t in texts], "<i8").tobytes()], [data]])
                 docs, texts, size, number = [], [], 0, number + 1
@@ -134,15 +170,15 @@ def _anchor_rows(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             tasks, first = np.unique(task[order], return_index=True)
             parts = list(zip(first, np.r_[first[1:], len(order)])) if len(order) else []
             yield _batch("task BIGINT, chunk BIGINT, anchors BINARY, counts BINARY", [
-                tasks, [chunk] * len(tasks), [anchor[order[a:b]].tobytes() for a, b in parts],
+                tasks, [chunk] * len(tasks), [_pack(anchor[order[a:b]]) for a, b in parts],
                 [count[order[a:b]].astype("<u4").tobytes() for a, b in parts]])
 
 
 def _repeated(rows: pa.Table, frequent: int) -> pa.Table:
     """For each chunk, its anchors that occur twice or more, and the frequent ones apart."""
-    anchor = np.frombuffer(b"".join(rows["anchors"].to_pylist()), "<i8")
+    anchor = _unpack(b"".join(rows["anchors"].to_pylist()))
     count = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4")
-    sizes = np.array([len(a.as_py()) // 8 for a in rows["anchors"]])
+    sizes = np.array([len(a.as_py()) // 6 for a in rows["anchors"]])
     _, group = np.unique(anchor, return_inverse=True)
     total = np.bincount(group, weights=count)[group]
     found = []
@@ -151,32 +187,72 @@ def _repeated(rows: pa.Table, frequent: int) -> pa.Table:
         usual, often = own[(places > 1) & (places <= frequent)], own[places > frequent]
         if len(usual) or len(often):
             found.append((chunk, int(count[end - size:end][(places > 1) & (places <= frequent)].sum()),
-                          usual.tobytes(), often.tobytes() or None))
+                          _pack(usual), _pack(often) or None))
     return pa.Table.from_batches([_batch(
         "chunk BIGINT, n BIGINT, usual BINARY, often BINARY", list(zip(*found)) or [[]] * 4)])
 
 
-def _stretches(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around wanted anchors, once a chunk, with its places. Without groups,
-    every string of LENGTH bytes is a row of its own."""
+def _stretches(groups: int, removable: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around wanted anchors, once a chunk, with its places. Around frequent
+    anchors every string of LENGTH bytes is apart, in any task. If only removable places are wanted,
+    those that a smaller doc_id of the chunk settles travel as joined spans."""
     for batch in batches:
-        for chunk, docs, sizes, data, wanted in _texts(batch):
+        for chunk, docs, sizes, data, usual, often in _texts(batch):
             anchor, begin, count = _cut_stretches(data, sizes)
-            keep = np.isin(anchor, np.frombuffer(b"".join(wanted), "<i8"))
-            anchor, begin, count = anchor[keep], begin[keep], count[keep]
-            if not groups:
-                anchor, begin = np.repeat(anchor, count), _ranges(begin, count)
-                count = np.ones(len(begin), int)
+            often = np.isin(anchor, _unpack(b"".join(often)))
+            keep = np.isin(anchor, _unpack(b"".join(usual)))
+            single = _ranges(begin[often], count[often])
+            task = np.r_[anchor[keep] % groups, single % groups]
+            turn = np.r_[anchor[keep] // groups % ROUNDS, np.full(len(single), ROUNDS)]
+            begin, count = np.r_[begin[keep], single], np.r_[count[keep], np.ones(len(single), int)]
             ends = np.cumsum(sizes)
             row = np.searchsorted(ends, begin, "right")
-            places = np.empty(len(begin), PLACE)
-            places["doc"], places["row"], places["start"] = docs[row], row, begin - (ends - sizes)[row]
-            seen: dict[bytes, list[int]] = {}
-            for k, (low, high) in enumerate(zip(begin.tolist(), (begin + count + LENGTH - 1).tolist())):
-                seen.setdefault(data[low:high], []).append(k)
-            task = anchor % groups if groups else np.zeros(len(anchor), int)
-            yield _batch(STRETCHES, [task[[k[0] for k in seen.values()]] if seen else [], [chunk] * len(seen),
-                                     list(seen), [places[k].tobytes() for k in seen.values()]])
+            start = begin - (ends - sizes)[row]
+            seen: dict[tuple, list[int]] = {}
+            for k, (low, high, last) in enumerate(zip(
+                    begin.tolist(), (begin + count + LENGTH - 1).tolist(), (turn == ROUNDS).tolist())):
+                seen.setdefault((last, data[low:high]), []).append(k)
+            by_task: dict[int, list] = {}
+            known: list[int] = []
+            doc_of = docs[row].tolist() if len(single) else []
+            for (last, text), places in seen.items():
+                if last and removable and len(places) > 1:
+                    least = min(doc_of[k] for k in places)
+                    known += [k for k in places if doc_of[k] > least]
+                    places = [k for k in places if doc_of[k] == least]
+                by_task.setdefault(int(task[places[0]]), []).append((text, places))
+            rows = []
+            for number, found in by_task.items():
+                places = np.array([k for _, own in found for k in own])
+                raw = b"".join([
+                    np.array([len(text) for text, _ in found], "<i4").tobytes(),
+                    np.array([len(own) for _, own in found], "<i4").tobytes(),
+                    np.array([turn[own[0]] for _, own in found], "<i4").tobytes(),
+                    docs[row[places]].astype("<i8").tobytes(), row[places].astype("<i4").tobytes(),
+                    start[places].astype("<i4").tobytes(), *(text for text, _ in found)])
+                rows.append((number, chunk, len(found), len(places), len(raw), _compress(raw)))
+            if known:
+                _, of, low, high = _join_spans(np.zeros(len(known), int), row[known], start[known], start[known] + LENGTH)
+                raw = b"".join([np.array([0, len(of), ROUNDS + 1], "<i4").tobytes(), (high - low).astype("<i8").tobytes(),
+                                of.astype("<i4").tobytes(), low.astype("<i4").tobytes()])
+                rows.append((chunk % groups, chunk, 1, len(of), len(raw), _compress(raw)))
+            yield _batch(STRETCHES, list(zip(*rows)) or [[]] * 6)
+
+
+def _unpacked(rows: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of a task: texts, numbers of places, rounds, then all places and their chunks."""
+    texts, counts, turns, places, chunks = [], [], [], [], []
+    for _, chunk, n, m, size, packed in zip(*(column.to_pylist() for column in rows.columns)):
+        raw = pa.decompress(packed, size, codec="zstd", asbytes=True)
+        lengths, count, turn = np.frombuffer(raw, "<i4", 3 * n).reshape(3, n)
+        own, at = np.empty(m, PLACE), 12 * n
+        for name, width in (("doc", 8), ("row", 4), ("start", 4)):
+            own[name] = np.frombuffer(raw, f"<i{width}", m, at)
+            at += width * m
+        ends = at + np.cumsum(lengths)
+        texts += [raw[a:b] for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+        counts.append(count), turns.append(turn), places.append(own), chunks.append(np.full(m, chunk))
+    return texts, *(np.concatenate(parts) for parts in (counts, turns, places, chunks))
 
 
 def intervals(prefix: list[int], left: np.ndarray) -> list[tuple[int, int, int]]:
@@ -244,19 +320,39 @@ def maximal_repeats(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray,
 
 
 def _repeats(rows: pa.Table, removable: bool) -> pa.Table:
-    """All places of the maximal repeats in a task's stretches, or only the removable ones."""
+    """All places of the maximal repeats in a task's stretches, or only the removable ones.
+    Strings around frequent anchors pass through, without ``least``."""
+    texts, counts, turns, places, chunks = _unpacked(rows)
+    turn_of_place = np.repeat(turns, counts)
+    found = []
+    for turn in np.unique(turns):
+        own, at = np.flatnonzero(turns == turn), turn_of_place == turn
+        if turn > ROUNDS:                                  # spans, with their lengths in place of doc_ids
+            span = places[at]
+            found.append(_span_rows(chunks[at], span["row"], span["start"], span["start"] + span["doc"]))
+            continue
+        part = [texts[k] for k in own], counts[own], places[at], chunks[at]
+        found.append(_repeats_of_round(*part, removable) if turn < ROUNDS else _strings(*part))
+    return pa.Table.from_batches(found)
+
+
+def _strings(texts: list[bytes], sizes: np.ndarray, places: np.ndarray, chunk: np.ndarray) -> pa.RecordBatch:
+    passage = pa.array(texts, pa.binary()).take(pa.array(np.repeat(np.arange(len(texts)), sizes)))
+    return _batch(REPEATS, [passage, chunk, places["doc"], places["row"], places["start"],
+                            np.full(len(places), LENGTH, np.int32), pa.nulls(len(places), pa.int64())])
+
+
+def _repeats_of_round(passages: list[bytes], sizes: np.ndarray, places: np.ndarray, chunk: np.ndarray,
+                      removable: bool) -> pa.RecordBatch:
     texts: dict[bytes, int] = {}
-    text = np.array([texts.setdefault(passage, len(texts)) for passage in rows["passage"].to_pylist()])
-    packed = rows["places"].to_pylist()
-    sizes = np.array([len(p) // PLACE.itemsize for p in packed])
+    text = np.array([texts.setdefault(passage, len(texts)) for passage in passages])
     order = np.argsort(np.repeat(text, sizes), kind="stable")
-    places = np.frombuffer(b"".join(packed), PLACE)[order]
-    chunk = np.repeat(rows["chunk"].to_numpy(), sizes)[order]
+    places, chunk = places[order], chunk[order]
     copies = np.bincount(text, weights=sizes).astype(int)
     begin = np.cumsum(copies) - copies
     length, members, who, where = maximal_repeats(list(texts), copies)
     if not len(length):
-        return pa.Table.from_batches([_batch(REPEATS, [[]] * 7)])
+        return _batch(REPEATS, [[]] * 7)
     first = np.cumsum(members) - members
     least = np.minimum.reduceat(np.minimum.reduceat(places["doc"], begin)[who], first)
     repeat = np.repeat(np.arange(len(length)), members)
@@ -264,27 +360,16 @@ def _repeats(rows: pa.Table, removable: bool) -> pa.Table:
     repeat = repeat[member]
     if removable:
         keep = places["doc"][place] > least[repeat]
-        place, member, repeat = place[keep], member[keep], repeat[keep]
-        passage = pa.nulls(len(place), pa.binary())
-    else:
-        names = list(texts)
-        strings = [names[who[f]][where[f]:where[f] + n] for f, n in zip(first, length)]
-        passage = [strings[k] for k in repeat]
+        found, start = places[place[keep]], where[member[keep]]
+        start = start + found["start"]
+        return _span_rows(chunk[place[keep]], found["row"], start, start + length[repeat[keep]])
+    names = list(texts)
+    strings = [names[who[f]][where[f]:where[f] + n] for f, n in zip(first, length)]
+    passage = [strings[k] for k in repeat]
     found = places[place]
-    return pa.Table.from_batches([_batch(REPEATS, [
+    return _batch(REPEATS, [
         passage, chunk[place], found["doc"], found["row"], (found["start"] + where[member]).astype(np.int32),
-        length[repeat].astype(np.int32), least[repeat]])])
-
-
-def _frequent_places(removable: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for passage, chunk, packed, least in zip(*(column.to_pylist() for column in batch.columns)):
-            places = np.frombuffer(packed, PLACE)
-            if removable:
-                places = places[places["doc"] > least]
-            n = len(places)
-            yield _batch(REPEATS, [[None if removable else passage] * n, [chunk] * n, places["doc"], places["row"],
-                                   places["start"], [LENGTH] * n, [least] * n])
+        length[repeat].astype(np.int32), least[repeat]])
 
 
 def _chunked(docs: DataFrame) -> DataFrame:
@@ -309,26 +394,16 @@ def _find(chunks: DataFrame, removable: bool) -> DataFrame:
         repeated, "chunk BIGINT, n BIGINT, usual BINARY, often BINARY"), "repeated-anchors")
     total, often = wanted.agg(F.sum("n"), F.count("often")).first()
 
-    def around(kind: str, groups: int) -> DataFrame:
-        own = wanted.filter(F.octet_length(kind) > 0).groupBy("chunk").agg(F.collect_list(kind).alias("wanted"))
-        return chunks.join(own, "chunk").select(*chunks.columns, "wanted").mapInArrow(
-            partial(_stretches, groups), STRETCHES)
-
-    found = around("usual", (total or 0) // TASK_STRETCHES + 1).groupBy("task").applyInArrow(repeats, REPEATS)
-    if often:
-        strings = stored(around("often", 0).drop("task"), "frequent-strings")
-        first = strings.mapInArrow(_first_docs, "passage BINARY, doc BIGINT, n BIGINT").groupBy("passage").agg(
-            F.min("doc").alias("least"), F.sum("n").alias("n")).filter("n > 1").drop("n")
-        found = found.unionByName(strings.join(first, "passage").select("passage", "chunk", "places", "least").mapInArrow(
-            partial(_frequent_places, removable), REPEATS))
-    return found
-
-
-def _first_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        places = [np.frombuffer(p.as_py(), PLACE)["doc"] for p in batch.column("places")]
-        yield _batch("passage BINARY, doc BIGINT, n BIGINT", [
-            batch.column("passage").to_pylist(), [int(p.min()) for p in places], [len(p) for p in places]])
+    own = wanted.groupBy("chunk").agg(F.collect_list("usual").alias("usual"), F.collect_list("often").alias("often"))
+    found = chunks.join(own, "chunk").select(*chunks.columns, "usual", "often").mapInArrow(
+        partial(_stretches, (total or 0) // TASK_STRETCHES + 1, removable), STRETCHES).groupBy("task").applyInArrow(repeats, REPEATS)
+    if not often:
+        return found
+    found = stored(found, "repeats")
+    strings = found.filter("least IS NULL").drop("least")
+    first = strings.groupBy("passage").agg(F.min("doc").alias("least"), F.count("doc").alias("n")).filter("n > 1")
+    shared = strings.join(first.drop("n"), "passage").select(*found.columns)
+    return found.filter("least IS NOT NULL").unionByName(shared.filter("doc > least") if removable else shared)
 
 
 def repeat_groups(docs: DataFrame) -> DataFrame:
@@ -363,18 +438,12 @@ def _cut(with_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join spans of one text that overlap or touch, before they are shuffled."""
+    """Join spans before they are shuffled."""
     for batch in batches:
         chunk, row, start, length = (batch.column(k).to_numpy().astype(np.int64) for k in range(4))
-        order = np.lexsort((start, row, chunk))
-        chunk, row, start, end = chunk[order], row[order], start[order], (start + length)[order]
-        if not len(order):
-            continue
-        text = np.cumsum(np.r_[True, (chunk[1:] != chunk[:-1]) | (row[1:] != row[:-1])])
-        reach = np.maximum.accumulate(end + (text << 32)) - (text << 32)       # within each text
-        first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (start[1:] > reach[:-1])])
+        chunk, row, start, end = _join_spans(chunk, row, start, start + length)
         yield _batch("chunk BIGINT, row INT, start INT, end INT", [
-            chunk[first], *(a.astype(np.int32) for a in (row[first], start[first], reach[np.r_[first[1:] - 1, len(end) - 1]]))])
+            chunk, row.astype(np.int32), start.astype(np.int32), end.astype(np.int32)])
 
 
 def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
