@@ -41,8 +41,8 @@ LENGTH, PART = 50, 24
 CHUNK = 1 << 20                # bytes of text that are handled together
 MAX_STARTS = 64                # strings of one stretch
 TASK_ANCHORS = 1_000_000       # anchors compared in one task
-TASK_STRETCHES = 300_000       # stretches that meet in one task
-ROUNDS = 16                    # in which a task sorts them, to save memory
+TASK_STRETCHES = 200_000       # stretches that meet in one task
+ROUNDS = 64                    # in which a task sorts them, to save memory
 FREQUENT = 20_000              # places of an anchor from which its strings are grouped one by one
 
 U64 = np.uint64
@@ -356,13 +356,18 @@ def _repeats_of_round(passages: list[bytes], sizes: np.ndarray, places: np.ndarr
     first = np.cumsum(members) - members
     least = np.minimum.reduceat(np.minimum.reduceat(places["doc"], begin)[who], first)
     repeat = np.repeat(np.arange(len(length)), members)
+    if removable:                                          # join a text's repeats before its places are listed
+        value, rank = np.unique(least, return_inverse=True)
+        some = np.maximum.reduceat(places["doc"], begin)[who] > least[repeat]
+        who, rank, where, end = _join_spans(
+            who[some], rank[repeat[some]], where[some], where[some] + length[repeat[some]])
+        place, member = _ranges(begin[who], copies[who]), np.repeat(np.arange(len(who)), copies[who])
+        keep = places["doc"][place] > value[rank[member]]
+        place, member = place[keep], member[keep]
+        found = places[place]
+        return _span_rows(chunk[place], found["row"], found["start"] + where[member], found["start"] + end[member])
     place, member = _ranges(begin[who], copies[who]), np.repeat(np.arange(len(who)), copies[who])
     repeat = repeat[member]
-    if removable:
-        keep = places["doc"][place] > least[repeat]
-        found, start = places[place[keep]], where[member[keep]]
-        start = start + found["start"]
-        return _span_rows(chunk[place[keep]], found["row"], start, start + length[repeat[keep]])
     names = list(texts)
     strings = [names[who[f]][where[f]:where[f] + n] for f, n in zip(first, length)]
     passage = [strings[k] for k in repeat]
