@@ -1,12 +1,12 @@
 """Keep documents that read like trusted text and unlike text labelled bad or toxic.
 
 Two interpolated bigram models with modified Kneser-Ney smoothing are trained,
-one on a sample of documents that labels call good, one on a sample of those
-they call bad or toxic. Their counts come from sharded joins of word pairs with
-their contexts and are stored as tables of probabilities. Tasks hold both models.
-TRAIN_BYTES bounds each to 12 bytes for a byte of text, 240 MB: a table entry
-takes 16 bytes, a word adds one to at most three tables, and words that are nearly
-all distinct take 4 bytes or more with the space between them. Every document is scored against both, by three measures:
+one on all documents that labels call good, one on all they call bad or toxic.
+The log probability of a word is a sum of weights: one for the word, one for the
+word before it and one for the pair, each 0 if unknown. Counts and weights come
+from sharded joins and are kept as a table of any size. Tasks hold its HELD_ROWS
+most frequent rows; weights that a text needs beyond these are joined to it.
+Every document is scored against both models, by three measures:
 
 - perplexity under the trusted model finds text unlike any trusted one;
 - the mean difference of log probabilities between the models finds text that
@@ -31,16 +31,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modsift.llm.common import LOWER, UPPER, read_documents, stored
 
-TRAIN_DOCUMENTS = 5_000        # documents in each of the two samples
 QUANTILE = 0.999               # of perplexity among trusted documents
 MARGIN = 1.05
 CONTRAST_QUANTILE = 0.98       # of each difference between the models
-TRAIN_BYTES = 20_000_000       # of their texts together
+HELD_ROWS = 2_000_000          # of the models in each task
 HELD_OUT = 4                   # one labelled document in so many is never trained on
 MIN_TRUSTED = 200              # held-out trusted documents for a limit of a language's own
 
@@ -48,7 +48,8 @@ TOGETHER = 1 << 18             # words looked up at a time
 
 TO_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 MEASURES = ("perplexity", "difference", "worst_word")
-START = 1                      # key before the first word
+START = 1                      # stands before the first word
+NONE = 0                       # stands for the other word in the weight of a single one
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,6 +63,12 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(31))) * FACTOR).view(np.int64)
 
 
+def weight_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of weights: even for words, odd for pairs and for words before others."""
+    keys = pair_keys(before, word)
+    return np.where(before == NONE, keys & ~1, keys | 1)
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
@@ -82,11 +89,17 @@ def _discount(n: Column, by_count: list[float]) -> Column:
     return F.when(n == 1, by_count[0]).when(n == 2, by_count[1]).otherwise(by_count[2])
 
 
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, word, n, weight = batch.columns
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(weight_keys(before.to_numpy(), word.to_numpy())), n, weight], ["key", "n", "weight"])
+
+
 def train(texts: DataFrame) -> DataFrame:
-    """The model as rows (kind, before, word, p).
+    """The model as rows (key, n, weight), n telling how often a row is needed.
 
-    ``pair``: probability of a word after another; ``word``: of a word after an
-    unknown pair; ``context``: what a context leaves to unknown pairs.
+    The key of no words at all has the log probability of an unknown word.
     """
     pairs = stored(texts.select("text").mapInArrow(_pairs, "before BIGINT, word BIGINT")
                    .groupBy("before", "word").agg(F.count("*").alias("n")), "word-pairs")
@@ -95,96 +108,124 @@ def train(texts: DataFrame) -> DataFrame:
     kinds, total = follows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     kinds, total = kinds + 1, max(total, 1)                           # one more for unknown words
     left = (follows.agg(F.sum(_discount(F.col("n"), low))).first()[0] or total) / total
-    words = follows.select("word", ((F.col("n") - _discount(F.col("n"), low)) / total + left / kinds).alias("p_word"))
-    contexts = pairs.groupBy("before").agg(
-        F.sum("n").alias("total"), F.sum(_discount(F.col("n"), high)).alias("given"))
-    seen = pairs.join(contexts, "before").join(words, "word").select(
-        F.lit("pair").alias("kind"), "before", "word",
-        ((F.col("n") - _discount(F.col("n"), high) + F.col("given") * F.col("p_word")) / F.col("total")).alias("p"))
-    none = F.lit(0).cast("long")
-    return (seen.union(words.select(F.lit("word"), none, "word", "p_word"))
-            .union(contexts.select(F.lit("context"), "before", none, F.col("given") / F.col("total")))
-            .union(texts.sparkSession.range(1).select(F.lit("unknown"), none, none, F.lit(left / kinds))))
+    words = stored(follows.select("word", F.col("n").alias("follows"), (
+        (F.col("n") - _discount(F.col("n"), low)) / total + left / kinds).alias("p_word")), "words")
+    contexts = stored(pairs.groupBy("before").agg(
+        F.sum("n").alias("total"), F.sum(_discount(F.col("n"), high)).alias("given")), "words-before")
+    more = (F.col("n") - _discount(F.col("n"), high)) / (F.col("given") * F.col("p_word"))
+    seen = pairs.join(contexts, "before").join(words, "word").select("before", "word", "n", F.log1p(more).alias("weight"))
+    none = F.lit(NONE).cast("long")
+    return (seen.union(words.select(none, "word", "follows", F.log(F.col("p_word") / (left / kinds))))
+            .union(contexts.select("before", none, "total", F.log(F.col("given") / F.col("total"))))
+            .union(texts.sparkSession.range(1).select(none, none, F.lit(1 << 40), F.log(F.lit(left / kinds))))
+            .mapInArrow(_keyed, "key BIGINT, n BIGINT, weight DOUBLE"))
 
 
 class PairModel:
-    """The model's rows as sorted arrays."""
+    """The most frequent rows of one or more models (key, n, a weight for each model) as sorted arrays."""
 
     def __init__(self, rows: DataFrame):
-        """Collect the rows of a model, one kind at a time to keep the driver small."""
-        self.tables = {}
-        for name, columns in (("pair", ["before", "word"]), ("word", ["word"]), ("context", ["before"])):
-            own = rows.filter(F.col("kind") == name).select(*columns, "p").toArrow()
-            keys = [own[c].to_numpy() for c in columns]
-            keys = pair_keys(*keys) if len(keys) > 1 else keys[0]
-            order = np.argsort(keys)
-            self.tables[name] = (np.r_[keys[order], np.iinfo(np.int64).max], np.r_[own["p"].to_numpy()[order], 0.0])
-            del own, keys, order
-            pa.default_memory_pool().release_unused()
-        self.unknown = rows.filter("kind = 'unknown'").first().p
-        self.empty = len(self.tables["word"][0]) == 1
-
-    def find(self, name: str, keys: np.ndarray, otherwise: float) -> np.ndarray:
-        """Look up keys, each distinct one once and in order."""
-        known, p = self.tables[name]
-        distinct, place = np.unique(keys, return_inverse=True)
-        at = np.searchsorted(known, distinct)
-        return np.where(known[at] == distinct, p[at], otherwise)[place]
+        self.least, held = 0, 0                                       # rows needed less often aren't held
+        for r in rows.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("rows")).orderBy(
+                F.desc("n")).collect():
+            held += r.rows
+            if held > HELD_ROWS:
+                self.least = r.n + 1
+                break
+        own = rows.filter(F.col("n") >= self.least).drop("n").toArrow()
+        keys = own["key"].to_numpy()
+        order = np.argsort(keys)
+        self.keys = np.r_[keys[order], np.iinfo(np.int64).max]
+        self.weights = np.array([np.r_[own[name].to_numpy()[order], 0.0] for name in own.column_names[1:]])
+        self.unknown = self.find(np.zeros(1, np.int64))[0]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of keys in each model, and which keys may have some that aren't held."""
+        distinct, place = np.unique(keys, return_inverse=True)                # each looked up once and in order
+        at = np.searchsorted(self.keys, distinct)
+        known = self.keys[at] == distinct
+        return np.where(known, self.weights[:, at], 0.0)[:, place], ~known[place] & (self.least > 0)
+
+    def logs(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Log probabilities of each word after the one before it, and whatever stands before it.
+
+        Also the keys of weights that may be missing in them: a row each for word, word before and pair.
+        """
+        none = np.full_like(word, NONE)
+        keys = [weight_keys(*pair) for pair in ((none, word), (before, none), (before, word))]
+        (alone, *others), missing = zip(*map(self.find, keys))
+        alone = alone + self.unknown
+        return alone + sum(others), alone, np.array(keys), np.array(missing)
 
     def probabilities(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of each word after the one before it, and whatever stands before it."""
-        alone = self.find("word", word, self.unknown)
-        seen = self.find("pair", pair_keys(before, word), 0.0)
-        return np.where(seen > 0, seen, self.find("context", before, 1.0) * alone), alone
+        return tuple(np.exp(logs) for logs in self.logs(before, word)[:2])
 
 
-def measures(texts: list[np.ndarray], trusted: PairModel, doubtful: PairModel) -> list[np.ndarray]:
-    """Perplexity, mean difference and largest difference for one word, of each text.
+def measures(texts: list[np.ndarray], model: PairModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Log probability of each text in both models, the largest difference for one word, and keys of missing weights.
 
     Texts are word hashes with a start mark, and have at least one word.
     """
     before, word = (np.concatenate([keys[part] for keys in texts]) for part in (slice(None, -1), slice(1, None)))
     sizes = np.array([len(keys) - 1 for keys in texts])
     starts = np.cumsum(sizes) - sizes
-    after, alone = trusted.probabilities(before, word)
-    logs = np.log(after)
-    perplexity = np.exp(-np.add.reduceat(logs, starts) / sizes)
-    if doubtful.empty:
-        return [perplexity, np.zeros(len(texts)), np.zeros(len(texts))]
-    other, other_alone = doubtful.probabilities(before, word)
-    return [perplexity, np.add.reduceat(np.log(other) - logs, starts) / sizes,
-            np.log(np.maximum.reduceat(other_alone / alone, starts))]
+    after, alone, keys, missing = model.logs(before, word)
+    worst = np.maximum.reduceat(np.where(missing[0], -np.inf, alone[1] - alone[0]), starts)
+    return *np.add.reduceat(after, starts, axis=1), worst, [
+        keys[:, start:start + size][missing[:, start:start + size]] for start, size in zip(starts, sizes)]
+
 
+def with_measures(docs: DataFrame, models: DataFrame) -> DataFrame:
+    """Words, perplexity and differences between the models for each document (doc_id, lang, text).
 
-def with_measures(docs: DataFrame, trusted: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """Words, perplexity and differences between the models for each document (doc_id, lang, text)."""
-    context = docs.sparkSession.sparkContext                          # TRAIN_BYTES bounds both models
-    models = [context.broadcast(PairModel(model)) for model in (trusted, doubtful)]
+    ``models`` has rows (key, n, trusted, doubtful).
+    """
+    held = PairModel(models)
+    shared = docs.sparkSession.sparkContext.broadcast(held)           # HELD_ROWS bounds it
 
     def judged(rows: list[tuple], texts: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(keys) - 1 for keys in texts])
         there = [keys for keys in texts if len(keys) > 1]
         place = pa.array(np.cumsum(sizes > 0) - 1, mask=sizes == 0)
-        found = measures(there, *(m.value for m in models)) if there else [np.empty(0)] * 3
+        *found, missing = measures(there, shared.value) if there else ([], [], [], [])
+        columns = [*(pa.array(values, pa.float64()) for values in found), pa.array(missing, pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays(
-            [*(pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.string()))), pa.array(sizes),
-             *[pa.array(values).take(place) for values in found]], ["doc_id", "lang", "n_words", *MEASURES])
+            [*(pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))),
+             pa.array(sizes), *[values.take(place) for values in columns]],
+            ["row", "doc_id", "lang", "n_words", "trusted", "doubtful", "worst_word", "missing"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, texts, held = [], [], 0
+        rows, texts, words, row = [], [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc_id, lang, text in zip(*(batch.column(k) for k in range(3))):
-                rows.append((doc_id.as_py(), lang.as_py()))
+                rows.append((row, doc_id.as_py(), lang.as_py()))
                 texts.append(word_hashes(text.as_py()))
-                held += len(texts[-1])
-                if held >= TOGETHER:
+                words, row = words + len(texts[-1]), row + 1
+                if words >= TOGETHER:
                     yield judged(rows, texts)
-                    rows, texts, held = [], [], 0
+                    rows, texts, words = [], [], 0
         if rows:
             yield judged(rows, texts)
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        run, "doc_id BIGINT, lang STRING, n_words BIGINT, " + ", ".join(f"{m} DOUBLE" for m in MEASURES))
+    scored = stored(docs.select("doc_id", "lang", "text").mapInArrow(
+        run, "row BIGINT, doc_id BIGINT, lang STRING, n_words BIGINT, trusted DOUBLE, doubtful DOUBLE, "
+             "worst_word DOUBLE, missing ARRAY<BIGINT>"), "log-probabilities")
+    trusted, doubtful, worst = F.col("trusted"), F.col("doubtful"), F.col("worst_word")
+    if held.least:
+        weight = [F.coalesce(name, F.lit(0.0)) for name in ("trusted", "doubtful")]
+        usual = float(held.unknown[1, 0] - held.unknown[0, 0])           # difference for a word that neither model knows
+        rest = scored.select("row", F.explode("missing").alias("key")).join(
+            models.filter(F.col("n") < held.least).drop("n"), "key", "left").groupBy("row").agg(
+            F.sum(weight[0]).alias("more_trusted"), F.sum(weight[1]).alias("more_doubtful"),
+            F.max(F.when(F.col("key") % 2 == 0, usual + weight[1] - weight[0])).alias("other_word"))
+        scored = scored.drop("missing").join(rest, "row", "left")
+        trusted, doubtful = trusted + F.coalesce("more_trusted", F.lit(0.0)), doubtful + F.coalesce("more_doubtful", F.lit(0.0))
+        worst = F.greatest(worst, "other_word")
+    there = F.when(F.col("n_words") > 0, F.col("n_words"))
+    differs = held.unknown[1, 0] < 0                                  # a model without any text says nothing
+    return scored.select("doc_id", "lang", "n_words", F.exp(-trusted / there).alias("perplexity"), *[
+        F.when(there.isNotNull(), value if differs else F.lit(0.0)).alias(name)
+        for name, value in (("difference", (doubtful - trusted) / there), ("worst_word", worst))])
 
 
 def labelled(labels: DataFrame) -> DataFrame:
@@ -197,14 +238,8 @@ def labelled(labels: DataFrame) -> DataFrame:
 
 
 def training_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Texts of a sample of the chosen documents, whole, with TRAIN_BYTES together at most."""
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    sample = stored(chosen.orderBy(*order).limit(TRAIN_DOCUMENTS).select("doc_id"), "training-sample")
-    sizes = docs.join(sample, "doc_id", "left_semi").groupBy("doc_id").agg(
-        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).filter(F.col("size") <= TRAIN_BYTES)
-    upto = F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))   # few, small rows
-    fitting = stored(sizes.withColumn("upto", upto).filter(F.col("upto") <= TRAIN_BYTES).select("doc_id"), "training-sample")
-    return docs.join(fitting, "doc_id", "left_semi")
+    """The texts of all chosen documents."""
+    return docs.join(chosen, "doc_id", "left_semi")
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -212,10 +247,13 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = stored(labelled(labels), "labelled-documents")
 
     def model(trusted: bool) -> DataFrame:
-        chosen = known.filter(~F.col("held_out") & (F.col("trusted") == trusted))
-        return stored(train(training_texts(docs, chosen)), "pair-model")
+        weights = train(training_texts(docs, known.filter(~F.col("held_out") & (F.col("trusted") == trusted))))
+        own, other = F.col("weight"), F.lit(0.0)
+        return weights.select("key", "n", *((own, other) if trusted else (other, own))).toDF("key", "n", "trusted", "doubtful")
 
-    scored = stored(with_measures(docs, model(True), model(False)), "perplexities")
+    models = stored(model(True).union(model(False)).groupBy("key").agg(
+        *[F.sum(name).alias(name) for name in ("n", "trusted", "doubtful")]), "pair-models")
+    scored = stored(with_measures(docs, models), "perplexities")
     others = scored.join(known.filter("held_out AND trusted"), "doc_id", "left_semi")
     most = [F.percentile_approx(m, F.lit(q), F.lit(10_000)) * margin for m, q, margin in zip(
         MEASURES, (QUANTILE, CONTRAST_QUANTILE, CONTRAST_QUANTILE), (MARGIN, 1, 1))]

@@ -53,8 +53,20 @@ def test_few_insults_in_long_texts_are_found(spark, documents):
     assert counts[False][1] >= 0.95 * counts[False][0] and counts[True][1] <= 0.1 * counts[True][0]
 
 
-def test_training_texts_are_bounded_in_bytes(documents, monkeypatch):
-    monkeypatch.setattr(perplexity, "TRAIN_BYTES", 1000)
+def test_training_texts_are_bounded_in_bytes(documents):
+    """Only the documents themselves bound them: each is trained on, whole."""
     docs = documents([(i, "some words " * (200 if i % 5 == 0 else 10)) for i in range(40)] + [(50, None)])
     got = [r.text for r in perplexity.training_texts(docs, docs.select("doc_id")).collect()]
-    assert 800 < sum(len(t or "") for t in got) <= 1000
+    assert sum(len(t or "") for t in got) == 11 * (8 * 200 + 32 * 10) and len(got) == 41
+
+
+def test_weights_that_tasks_do_not_hold_count_too(spark, documents, monkeypatch):
+    rng = random.Random(3)
+    docs = documents([(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 500}" for _ in range(i % 40))) for i in range(400)])
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(300)], "doc_id BIGINT, quality INT, toxic INT")
+    judged = lambda: {r.doc_id: (r.kept, r.perplexity) for r in perplexity.judge(docs, labels).collect()}
+    whole = judged()
+    monkeypatch.setattr(perplexity, "HELD_ROWS", 100)
+    part = judged()
+    assert {i: kept for i, (kept, _) in whole.items()} == {i: kept for i, (kept, _) in part.items()}
+    assert all(part[i][1] == pytest.approx(p) for i, (_, p) in whole.items())
