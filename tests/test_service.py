@@ -18,6 +18,15 @@ def published(spark, root):
     return [json.loads(r.value) for r in rows]
 
 
+def test_comments_are_cleaned_once(spark, sf0001):
+    models = service.scoring_models(spark, sf0001)
+    comments = P.upsert_comments(read_table(spark, sf0001, "comment_pages"))[0]
+    cleaned = service.full_clean(comments, "comment", models)
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert "kiki" not in plan                                  # a part of the cleaning chain
+    assert cleaned.count() == comments.count()
+
+
 def test_service_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
     base, root = str(tmp_path / "tables"), str(tmp_path / "service")
     os.makedirs(f"{base}/comment_pages.parquet")

@@ -3,11 +3,14 @@
 The dictionaries below are small samples written for these tests.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from modsift.functions import text as T
 from modsift.operators.normalize import clean_comment_text
+from modsift.operators.senses import context_words, sense_tokens
 from modsift.sources.rules import RuleSet, resolve_chains
 
 RULES = RuleSet.from_pairs(
@@ -94,3 +97,11 @@ def test_long_text_without_at_is_fast(spark):
     long = "x" * 30000
     assert run(spark, T.strip_emails, [long]) == [long]
     assert run(spark, T.drop_digit_tokens, [long + "1"]) == [""]
+
+
+def test_sense_tokens_name_each_word_once(spark):
+    text = "đi ko  ko ko \u00a0về nhà ko"
+    row = spark.createDataFrame([("ko", 7, 9, text)], "abb STRING, start_index INT, end_index INT, cmt STRING")
+    tokens = row.select(sense_tokens(*map(F.col, row.columns), context_words(F.col("cmt")))).first()[0]
+    assert tokens[:3] == ["abb=ko", "ko|L=ko", "ko|R=ko"]
+    assert sorted(tokens[3:]) == sorted({f"ko|w={w}" for w in re.split(r"[ ]+", text)})
