@@ -70,3 +70,13 @@ def test_weights_that_tasks_do_not_hold_count_too(spark, documents, monkeypatch)
     part = judged()
     assert {i: kept for i, (kept, _) in whole.items()} == {i: kept for i, (kept, _) in part.items()}
     assert all(part[i][1] == pytest.approx(p) for i, (_, p) in whole.items())
+
+
+def test_only_weights_that_exist_are_joined(documents, monkeypatch):
+    monkeypatch.setattr(perplexity, "HELD_ROWS", 20)
+    weights = perplexity.train(documents([(i, f"often often rare{i}") for i in range(200)]))
+    model = perplexity.PairModel(weights)
+    own, new = (perplexity.word_hashes(" ".join(f"{word}{i}" for i in range(200))) for word in ("rare", "new"))
+    none = np.full(200, perplexity.NONE)
+    assert model.least and model.find(perplexity.weight_keys(none, own[1:]))[1].all()
+    assert model.find(perplexity.weight_keys(none, new[1:]))[1].sum() <= 2
