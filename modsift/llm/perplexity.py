@@ -27,7 +27,7 @@ language of its own. Labels without a doc_id or with nulls trust nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -37,12 +37,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modsift.llm.common import LOWER, UPPER, read_documents, stored
+from modsift.llm.common import LOWER, UPPER, read_documents, stored, stored_for_now
 
 QUANTILE = 0.999               # of perplexity among trusted documents
 MARGIN = 1.05
 CONTRAST_QUANTILE = 0.98       # of each difference between the models
 HELD_ROWS = 2_000_000          # of the models in each task
+PARTS = 8                      # of large joins, done in turn: disk holds the shuffle files of one
+PART_ROWS = 500_000            # smaller tables have fewer parts
 MAP_BITS = 27                  # keys of other rows are marked in a map of 2 to this power bits
 HELD_OUT = 4                   # one labelled document in so many is never trained on
 MIN_TRUSTED = 200              # held-out trusted documents for a limit of a language's own
@@ -111,13 +113,31 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def parts(hashed: Column, rows: int) -> list[Column]:
+    """Conditions that each choose a part of so many rows by a hash or key; the last bit of keys tells their kind."""
+    n = min(PARTS, 1 + rows // PART_ROWS)
+    return [F.pmod(F.shiftright(hashed, 1), F.lit(n)) == part for part in range(n)]
+
+
 def train(texts: DataFrame) -> DataFrame:
     """The model as rows (key, n, weight), n telling how often a row is needed.
 
     The key of no words at all has the log probability of an unknown word.
     """
-    pairs = stored(texts.select("text").mapInArrow(_pairs, "before BIGINT, word BIGINT")
-                   .groupBy("before", "word").agg(F.count("*").alias("n")), "word-pairs")
+    return keyed(pair_weights(count_pairs(texts, stored), stored))
+
+
+def keyed(weights: DataFrame) -> DataFrame:
+    return weights.mapInArrow(_keyed, "key BIGINT, n BIGINT, weight DOUBLE")
+
+
+def count_pairs(texts: DataFrame, stored: Callable[..., DataFrame]) -> DataFrame:
+    return stored(texts.select("text").mapInArrow(_pairs, "before BIGINT, word BIGINT")
+                  .groupBy("before", "word").agg(F.count("*").alias("n")), "word-pairs")
+
+
+def pair_weights(pairs: DataFrame, stored: Callable[..., DataFrame]) -> DataFrame:
+    """The model as rows (before, word, n, weight)."""
     follows = pairs.groupBy("word").agg(F.count("*").alias("n"))      # distinct words before it
     low, high = _discounts(follows, "n"), _discounts(pairs, "n")
     kinds, total = follows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -133,8 +153,7 @@ def train(texts: DataFrame) -> DataFrame:
     none = F.lit(NONE).cast("long")
     return (seen.union(words.select(none, "word", "follows", F.log(F.col("p_word") / (left / kinds))))
             .union(contexts.select("before", none, "total", F.log(F.col("given") / F.col("total"))))
-            .union(texts.sparkSession.range(1).select(none, none, F.lit(1 << 40), F.log(F.lit(left / kinds))))
-            .mapInArrow(_keyed, "key BIGINT, n BIGINT, weight DOUBLE"))
+            .union(pairs.sparkSession.range(1).select(none, none, F.lit(1 << 40), F.log(F.lit(left / kinds)))))
 
 
 class PairModel:
@@ -200,7 +219,7 @@ def measures(texts: list[np.ndarray], model: PairModel) -> tuple[np.ndarray, np.
         keys[:, start:start + size][missing[:, start:start + size]] for start, size in zip(starts, sizes)]
 
 
-def with_measures(docs: DataFrame, models: DataFrame) -> DataFrame:
+def with_measures(docs: DataFrame, models: DataFrame, stored: Callable[..., DataFrame]) -> DataFrame:
     """Words, perplexity and differences between the models for each document (doc_id, lang, text).
 
     ``models`` has rows (key, n, trusted, doubtful).
@@ -235,14 +254,22 @@ def with_measures(docs: DataFrame, models: DataFrame) -> DataFrame:
     scored = stored(docs.select("doc_id", "lang", "text").mapInArrow(
         run, "row BIGINT, doc_id BIGINT, lang STRING, n_words BIGINT, trusted DOUBLE, doubtful DOUBLE, "
              "worst_word DOUBLE, missing ARRAY<BIGINT>"), "log-probabilities")
+    shared.destroy()                                                  # every executor has a copy on disk
     trusted, doubtful, worst = F.col("trusted"), F.col("doubtful"), F.col("worst_word")
     if held.least:
         weight = [F.coalesce(name, F.lit(0.0)) for name in ("trusted", "doubtful")]
         usual = float(held.unknown[1, 0] - held.unknown[0, 0])           # difference for a word that neither model knows
-        rest = scored.select("row", F.explode("missing").alias("key")).join(
-            models.filter(F.col("n") < held.least).drop("n"), "key", "left").groupBy("row").agg(
-            F.sum(weight[0]).alias("more_trusted"), F.sum(weight[1]).alias("more_doubtful"),
-            F.max(F.when(F.col("key") % 2 == 0, usual + weight[1] - weight[0])).alias("other_word"))
+        def looked_up(here: Column) -> DataFrame:
+            return scored.select("row", F.explode("missing").alias("key")).filter(here).join(
+                models.filter((F.col("n") < held.least) & here).drop("n"),
+                "key", "left").groupBy("row").agg(
+                F.sum(weight[0]).alias("more_trusted"), F.sum(weight[1]).alias("more_doubtful"),
+                F.max(F.when(F.col("key") % 2 == 0, usual + weight[1] - weight[0])).alias("other_word"))
+
+        first, *more = map(looked_up, parts(F.col("key"), models.count()))
+        rest = stored(first, "other-weights", *more).groupBy("row").agg(
+            F.sum("more_trusted").alias("more_trusted"), F.sum("more_doubtful").alias("more_doubtful"),
+            F.max("other_word").alias("other_word"))
         scored = scored.drop("missing").join(rest, "row", "left")
         trusted, doubtful = trusted + F.coalesce("more_trusted", F.lit(0.0)), doubtful + F.coalesce("more_doubtful", F.lit(0.0))
         worst = F.greatest(worst, "other_word")
@@ -263,8 +290,8 @@ def labelled(labels: DataFrame) -> DataFrame:
 
 
 def training_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The texts of all chosen documents."""
-    return docs.join(chosen, "doc_id", "left_semi")
+    """The texts of all chosen documents, with what ``chosen`` says of them; it has each doc_id once."""
+    return docs.select("doc_id", "text").join(chosen, "doc_id")
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -274,16 +301,29 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    spark = docs.sparkSession
     known = stored(labelled(labels), "labelled-documents")
 
-    def model(trusted: bool) -> DataFrame:
-        weights = train(training_texts(docs, known.filter(~F.col("held_out") & (F.col("trusted") == trusted))))
-        own, other = F.col("weight"), F.lit(0.0)
-        return weights.select("key", "n", *((own, other) if trusted else (other, own))).toDF("key", "n", "trusted", "doubtful")
-
-    models = stored(model(True).union(model(False)).groupBy("key").agg(
-        *[F.sum(name).alias(name) for name in ("n", "trusted", "doubtful")]), "pair-models")
-    scored = stored(with_measures(docs, models), "perplexities")
+    own, other = F.col("weight"), F.lit(0.0)
+    with stored_for_now(spark) as kept:
+        with stored_for_now(spark) as counted:
+            with stored_for_now(spark) as read:                       # the shuffle files of texts go before pairs are counted
+                chosen = known.filter(~F.col("held_out")).select("doc_id", "trusted")
+                first, *more = (training_texts(docs.filter(here), chosen).select("text", "trusted")
+                                for here in parts(F.xxhash64("doc_id"), docs.count()))
+                texts = read(first, "training-texts", *more)
+                pairs = [count_pairs(texts.filter(F.col("trusted") == trusted), counted) for trusted in (True, False)]
+            good, bad = (pair_weights(own_pairs, counted) for own_pairs in pairs)
+
+            def merged(here: Column) -> DataFrame:
+                return keyed(good.filter(here)).select("key", "n", own.alias("trusted"), other.alias("doubtful")).union(
+                    keyed(bad.filter(here)).select("key", "n", other, own)).groupBy("key").agg(
+                    *[F.sum(name).alias(name) for name in ("n", "trusted", "doubtful")])
+
+            some_word = F.when(F.col("word") == NONE, F.col("before")).otherwise(F.col("word"))
+            first, *more = map(merged, parts(some_word, sum(own_pairs.count() for own_pairs in pairs)))
+            models = kept(first, "pair-models", *more)
+        scored = stored(with_measures(docs, models, kept), "perplexities")
     others = scored.join(known.filter("held_out AND trusted"), "doc_id", "left_semi")
     most = [F.percentile_approx(m, F.lit(q), F.lit(10_000)) * margin for m, q, margin in zip(
         MEASURES, (QUANTILE, CONTRAST_QUANTILE, CONTRAST_QUANTILE), (MARGIN, 1, 1))]

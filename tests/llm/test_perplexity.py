@@ -1,11 +1,13 @@
 """Probabilities add up to one, and text unlike the trusted one is dropped."""
 
+import os
 import random
 
 import numpy as np
 import pytest
 
 from modsift.llm import perplexity
+from modsift.session import local_path, work_dir
 
 
 def test_probabilities_add_up(documents):
@@ -80,3 +82,17 @@ def test_only_weights_that_exist_are_joined(documents, monkeypatch):
     none = np.full(200, perplexity.NONE)
     assert model.least and model.find(perplexity.weight_keys(none, own[1:]))[1].all()
     assert model.find(perplexity.weight_keys(none, new[1:]))[1].sum() <= 2
+
+
+def test_joins_in_parts_are_whole_and_leave_the_disk(spark, documents, monkeypatch):
+    docs = documents([(i, " ".join(f"w{k * k % (97 + i)}" for k in range(i, 3 * i))) for i in range(200)])
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(150)], "doc_id BIGINT, quality INT, toxic INT")
+    whole = {r.doc_id: r.perplexity for r in perplexity.judge(docs, labels).collect()}
+    for name, value in (("HELD_ROWS", 100), ("PARTS", 3), ("PART_ROWS", 100)):
+        monkeypatch.setattr(perplexity, name, value)
+    folder = local_path(work_dir(spark))
+    before = set(os.listdir(folder))
+    judged = perplexity.judge(docs, labels)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left <= {"labelled-documents", "perplexities", "perplexity-limits"}
+    assert {r.doc_id: r.perplexity for r in judged.collect()} == pytest.approx(whole)
